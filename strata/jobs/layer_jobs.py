@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.weight import clean_size, weight_in_grams
-from strata.jobs.pipeline import (DEFAULT_RUN_TS, Inputs, Refresh, RefreshStopped, extract_summary, quarantine,
-                                  run_key)
+from strata.jobs.pipeline import (DEFAULT_RUN_TS, Inputs, Refresh, RefreshStopped, dataset_store, extract_summary,
+                                  quarantine, run_key)
 from strata.operators import nested, relational
 from strata.operators.metadata import add_date_partitions
 from strata.plans import layers
@@ -22,12 +22,13 @@ from strata.sinks.tables import TableStore, write_partitioned_table
 from strata.sources import delimited, json_records, yaml_records
 
 
-def _store(spark: SparkSession) -> TableStore:
-    return TableStore(spark)
+def _store(spark: SparkSession, data_dir: str | None = None) -> TableStore:
+    return dataset_store(spark, data_dir)
 
 
-def _stored(spark: SparkSession, name: str, df: DataFrame, partition_by=(), run_ts=None) -> DataFrame:
-    store = _store(spark)
+def _stored(spark: SparkSession, name: str, df: DataFrame, partition_by=(), run_ts=None,
+            data_dir: str | None = None) -> DataFrame:
+    store = _store(spark, data_dir)
     version = store.write(name, df, partition_by=partition_by, run_key=run_key(run_ts) if run_ts else None)
     return store.read_version(version)
 
@@ -36,12 +37,12 @@ def _stored(spark: SparkSession, name: str, df: DataFrame, partition_by=(), run_
 
 def silver_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = layers.silver_orders(Inputs(spark, data_dir)("order_feed"))
-    return _stored(spark, "silver_orders", orders, PARTITION_COLUMNS)
+    return _stored(spark, "silver_orders", orders, PARTITION_COLUMNS, data_dir=data_dir)
 
 
 def silver_order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     items = layers.silver_order_items(layers.silver_orders(Inputs(spark, data_dir)("order_feed")))
-    return _stored(spark, "silver_order_items", items)
+    return _stored(spark, "silver_order_items", items, data_dir=data_dir)
 
 
 def _silver_products(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -49,12 +50,12 @@ def _silver_products(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS)
 
 
 def silver_products_job(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    return _stored(spark, "silver_products", _silver_products(spark, data_dir, run_ts), PARTITION_COLUMNS, run_ts)
+    return _stored(spark, "silver_products", _silver_products(spark, data_dir, run_ts), PARTITION_COLUMNS, run_ts, data_dir=data_dir)
 
 
 def silver_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = layers.silver_customers(Inputs(spark, data_dir)("customer_feed"))
-    return _stored(spark, "silver_customers", customers, PARTITION_COLUMNS)
+    return _stored(spark, "silver_customers", customers, PARTITION_COLUMNS, data_dir=data_dir)
 
 
 def gold_order_items_products_frame(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -63,14 +64,14 @@ def gold_order_items_products_frame(spark: SparkSession, data_dir: str, run_ts=D
 
 
 def gold_order_items_products_job(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    return _stored(spark, "gold_order_items_products", gold_order_items_products_frame(spark, data_dir, run_ts))
+    return _stored(spark, "gold_order_items_products", gold_order_items_products_frame(spark, data_dir, run_ts), data_dir=data_dir)
 
 
 def gold_order_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     gold = layers.gold_order_customers(layers.silver_orders(inputs("order_feed")),
                                        layers.silver_customers(inputs("customer_feed")))
-    return _stored(spark, "gold_order_customers", gold)
+    return _stored(spark, "gold_order_customers", gold, data_dir=data_dir)
 
 
 def one_row_per_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +150,8 @@ def infer_product_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.infer_column_types(Inputs(spark, data_dir)("product_lines"), "¢")
 
 
-def _bronze_with_rejects(spark, name, bronze: DataFrame, rejects: DataFrame, run_ts) -> DataFrame:
-    store = _store(spark)
+def _bronze_with_rejects(spark, data_dir, name, bronze: DataFrame, rejects: DataFrame, run_ts) -> DataFrame:
+    store = _store(spark, data_dir)
     key = run_key(run_ts)
     store.write("quarantine_" + name.split("_", 1)[1], rejects, partition_by=(), run_key=key)
     version = store.write(name, bronze, partition_by=PARTITION_COLUMNS, run_key=key)
@@ -160,25 +161,25 @@ def _bronze_with_rejects(spark, name, bronze: DataFrame, rejects: DataFrame, run
 def bronze_orders_job(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     files = Inputs(spark, data_dir)("order_yaml")
     rejects = yaml_records.yaml_rejects(files).select("file_name", "reason", "detail")
-    return _bronze_with_rejects(spark, "bronze_orders", layers.bronze_orders(files, run_ts), rejects, run_ts)
+    return _bronze_with_rejects(spark, data_dir, "bronze_orders", layers.bronze_orders(files, run_ts), rejects, run_ts)
 
 
 def bronze_customers_job(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     files = Inputs(spark, data_dir)("customer_json")
     rejects = json_records.json_rejects(files).select("file_name", "reason")
-    return _bronze_with_rejects(spark, "bronze_customers", layers.bronze_customers(files, run_ts), rejects, run_ts)
+    return _bronze_with_rejects(spark, data_dir, "bronze_customers", layers.bronze_customers(files, run_ts), rejects, run_ts)
 
 
 def bronze_products_job(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     lines = Inputs(spark, data_dir)("product_lines")
     rejects = delimited.delimited_rejects(lines).select("file_name", "line_no", "reason")
-    return _bronze_with_rejects(spark, "bronze_products", layers.bronze_products(lines, run_ts), rejects, run_ts)
+    return _bronze_with_rejects(spark, data_dir, "bronze_products", layers.bronze_products(lines, run_ts), rejects, run_ts)
 
 
 def quarantine_malformed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     rejects = quarantine(inputs("order_yaml"), inputs("customer_json"), inputs("product_lines"))
-    return _stored(spark, "quarantine", rejects)
+    return _stored(spark, "quarantine", rejects, data_dir=data_dir)
 
 
 # ---------------------------------------------------------------- sinks
@@ -188,7 +189,7 @@ def write_partitioned_table_job(spark: SparkSession, data_dir: str,
                                 ) -> DataFrame:
     """Store the order history partitioned by its descriptor's columns and summarise what was stored."""
     rows = add_date_partitions(Inputs(spark, data_dir)("order_feed"), "datalog")
-    store = _store(spark)
+    store = _store(spark, data_dir)
     version = write_partitioned_table(store, "order_history_partitioned", rows, field_partition)
     stored = store.read_version(version)
     # Partition values follow from datalog, so any row of a group carries them.
@@ -199,14 +200,14 @@ def write_partitioned_table_job(spark: SparkSession, data_dir: str,
 def export_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver orders as a headed CSV folder and return the files read back."""
     orders = layers.silver_orders(Inputs(spark, data_dir)("order_feed"))
-    store = _store(spark)
+    store = _store(spark, data_dir)
     path = f"{store.root}/exports/silver_orders"
     export_csv(orders, path)
     return read_csv_export(spark, path, orders.schema)
 
 
 def _run(spark: SparkSession, data_dir: str, run_ts, resume=False, on_commit=None) -> Refresh:
-    return Refresh(spark, data_dir, _store(spark), run_ts=run_ts, resume=resume, on_commit=on_commit)
+    return Refresh(spark, data_dir, _store(spark, data_dir), run_ts=run_ts, resume=resume, on_commit=on_commit)
 
 
 def gold_extracts_job(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -251,7 +252,7 @@ def refresh_after_stop_job(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RU
         if name == stop_during:
             raise RefreshStopped(name)
 
-    store = _store(spark)
+    store = _store(spark, data_dir)
     try:
         Refresh(spark, data_dir, store, run_ts=run_ts, resume=True, before_commit=stop).full()
     except RefreshStopped:

@@ -58,6 +58,17 @@ def run_key(run_ts, data_dir: str | None = None) -> str:
     return key
 
 
+def dataset_store(spark: SparkSession, data_dir: str | None = None) -> TableStore:
+    """The table store for jobs over one input folder, in its own namespace under the warehouse root."""
+    from strata.sinks.tables import default_root
+
+    if data_dir is None:
+        return TableStore(spark)
+    name = data_dir.rstrip("/").rsplit("/", 1)[-1]
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return TableStore(spark, f"{default_root(spark)}/{name}-{digest}")
+
+
 @dataclass
 class Inputs:
     """The input tables of a data folder."""

@@ -177,4 +177,4 @@ def customer_versions_scd2_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from strata.jobs.layer_jobs import _stored
 
     history = quality.customer_versions_scd2(Inputs(spark, data_dir)("customer_feed"))
-    return _stored(spark, "customer_versions", history)
+    return _stored(spark, "customer_versions", history, data_dir=data_dir)

@@ -50,5 +50,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return spark.sparkContext.getCheckpointDir() or fallback
 
 
+def usable_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's shared checkpoint folder, made the context's default; None when the cluster names none."""
+    found = checkpoint_dir(spark)
+    if found and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(found)
+    return found
+
+
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone", "UTC")

@@ -129,6 +129,34 @@ class TableStore:
                v.schema.json(), v.format, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), v.note)
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commit_path)
 
+    def append(self, table_name: str, df: DataFrame, batch: str, note: str | None = None) -> TableVersion:
+        """Add one batch of rows to an append-only table; rewriting the same batch replaces it.
+
+        Each batch goes to its own folder and becomes visible with its commit,
+        so a batch that stopped part-way adds nothing and a replayed batch is
+        written once.
+        """
+        path = f"{self.root}/{table_name}/batch={batch}"
+        df.write.mode("overwrite").parquet(path)
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
+        committed = TableVersion(table_name, f"batch={batch}", path, None, rows, (), df.schema, "parquet",
+                                 note if note is not None else "append")
+        self._append_commit(committed)
+        return committed
+
+    def read_appended(self, table_name: str, schema: T.StructType | None = None) -> DataFrame:
+        """All committed batches of an append-only table (each batch once, its latest commit)."""
+        latest = {}
+        for v in self.commits(table_name):
+            latest[v.version] = v
+        if not latest:
+            if schema is None:
+                raise LookupError(f"table {table_name} has no committed batch under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        first = next(iter(latest.values()))
+        use = schema or first.schema
+        return self.spark.read.schema(use).parquet(*[v.path for v in latest.values()])
+
     def read_version(self, v: TableVersion) -> DataFrame:
         """Open a committed version with its stored schema, so partition text stays text."""
         df = self.spark.read.format(v.format).schema(v.schema).load(v.path)
