@@ -42,6 +42,7 @@ def strictly_smaller_count(df: DataFrame, value: str, out: str = "smaller", desc
     """
     key = F.col(value) if not descending else -F.col(value)
     keyed = df.withColumn("_v", key)
+    # Callers pass a materialised ``df`` when it is expensive; the per-value counts are re-derived cheaply.
     counts = keyed.where(F.col("_v").isNotNull()).groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
     bucket = _range_buckets(counts, "_v", buckets)
     counts = counts.withColumn("_b", bucket)

@@ -19,6 +19,7 @@ from strata.operators.ranking import (gaps_by_key, lower_median_by_group, quinti
                                       strictly_smaller_count)
 from strata.operators.relational import product_key
 from strata.schemas import ITEM_FIELDS
+from strata.session import materialize
 
 ORDER_STATUSES = ("pending", "processing", "complete", "canceled", "closed", "holded")
 
@@ -62,15 +63,15 @@ def buyers(orders: DataFrame) -> DataFrame:
 def customer_rfm(orders: DataFrame, as_of: str = "2024-10-01 00:00:00") -> DataFrame:
     from strata.functions.dates import timestamp_literal
 
-    per = buyers(orders).groupBy("code_customer_id").agg(
+    per = materialize(buyers(orders).groupBy("code_customer_id").agg(
         F.max("order_time").alias("_last"), F.count(F.lit(1)).alias("frequency"),
-        F.sum(F.coalesce("val_paid", F.lit(0.0))).alias("monetary"))
+        F.sum(F.coalesce("val_paid", F.lit(0.0))).alias("monetary")))
+    n = F.lit(per.count())
     per = per.withColumn("recency_days", F.floor(
         (F.unix_micros(timestamp_literal(as_of)) - F.unix_micros("_last")) / 86_400_000_000).cast("int"))
     per = strictly_smaller_count(per, "frequency", "_f_less")
     per = strictly_smaller_count(per, "monetary", "_m_less")
     per = strictly_smaller_count(per, "recency_days", "_r_more", descending=True)
-    n = F.lit(buyers(orders).select("code_customer_id").distinct().count())
     return per.select(
         "code_customer_id", "recency_days", "frequency", "monetary",
         quintile_score(F.col("_r_more"), n).alias("r_score"),
@@ -91,6 +92,7 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank") -
     The k-th largest value is found with a distributed top-k; only rows at or
     above it are ranked, so the ranking window holds k rows plus ties.
     """
+    df = materialize(df)
     kth = df.orderBy(F.col(value).desc()).limit(k).agg(F.min(value).alias("_kth")).first()["_kth"]
     if kth is None:
         return df.withColumn(rank_col, F.lit(None).cast("int")).limit(0)
@@ -277,7 +279,7 @@ def basket_pairs(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     baskets are first reduced to their frequent products; pairs are then
     formed inside each order (a basket holds at most its order's lines).
     """
-    baskets = lines.select("code_order_id", "code_product_id").distinct()
+    baskets = materialize(lines.select("code_order_id", "code_product_id").distinct())
     n_baskets = baskets.select("code_order_id").distinct().count()
     support = baskets.groupBy("code_product_id").agg(F.count(F.lit(1)).alias("orders"))
     frequent = support.where(F.col("orders") >= min_orders)
@@ -304,7 +306,7 @@ def approx_heavy_products(items: DataFrame, min_share: float = 0.01) -> DataFram
     exact and no sketch is needed.
     """
     ids = items.where(F.col("product_id").isNotNull()).select(F.trim("product_id").alias("product_id"))
-    counts = ids.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
+    counts = materialize(ids.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines")))
     total = counts.agg(F.sum("est_lines").alias("t")).first()["t"] or 0
     return counts.where(F.col("est_lines") >= F.lit(min_share * total))
 

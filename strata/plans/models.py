@@ -16,7 +16,7 @@ from strata.functions.dates import valid_month, valid_timestamp
 from strata.functions.numbers import read_loose_decimal
 from strata.functions.text import region_key, status_key
 from strata.plans.metrics import buyers, matched_lines, order_lines
-from strata.session import usable_checkpoint_dir
+from strata.session import materialize, usable_checkpoint_dir
 
 
 # ---------------------------------------------------------------- segments
@@ -28,10 +28,10 @@ def rfm_features(orders: DataFrame, as_of: str = "2024-10-01 00:00:00") -> DataF
     per = buyers(orders).groupBy("code_customer_id").agg(
         F.max("order_time").alias("_last"), F.count(F.lit(1)).alias("frequency"),
         F.sum(F.coalesce("val_paid", F.lit(0.0))).alias("monetary"))
-    raw = per.select("code_customer_id",
+    raw = materialize(per.select("code_customer_id",
                      F.log1p("frequency").alias("f1"), F.log1p("monetary").alias("f2"),
                      F.floor((F.unix_micros(timestamp_literal(as_of)) - F.unix_micros("_last")) / 86_400_000_000)
-                     .cast("double").alias("f3"))
+                     .cast("double").alias("f3")))
     stats = raw.agg(*[F.avg(c).alias(f"m{c}") for c in ("f1", "f2", "f3")],
                     *[F.stddev_pop(c).alias(f"s{c}") for c in ("f1", "f2", "f3")]).first()
     cols = []

@@ -60,3 +60,17 @@ def usable_checkpoint_dir(spark: SparkSession) -> str | None:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone", "UTC")
+
+
+def materialize(df):
+    """Compute ``df`` once for several later actions.
+
+    With a shared checkpoint folder the rows are written there and the plan
+    is cut (a lost executor cannot lose them); otherwise they are persisted,
+    and a lost block is recomputed from the plan.
+    """
+    from pyspark import StorageLevel
+
+    if usable_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -113,6 +113,10 @@ class TableStore:
         version = f"{(run_key or 'adhoc')}-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         version = version.replace(":", "").replace(" ", "T")
         path = f"{self.root}/{table_name}/{version}"
+        if parts:
+            # Group rows by partition value before writing, so each partition folder gets a few large
+            # files instead of one small file per task; adaptive execution splits a skewed partition.
+            df = df.hint("rebalance", *parts)
         writer = df.write.mode("overwrite").format(fmt)
         if parts:
             writer = writer.partitionBy(*parts)
