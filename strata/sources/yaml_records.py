@@ -28,7 +28,7 @@ PARSED_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("position", T.IntegerType()),
     T.StructField("record", T.StringType()),
-    T.StructField("nested", T.ArrayType(T.StringType())),
+    T.StructField("nested", T.StringType()),
     T.StructField("reason", T.StringType()),
     T.StructField("detail", T.StringType()),
 ])
@@ -92,7 +92,7 @@ def parse_yaml_batches(batches, root_key: str):
             for element in rec.get("items") or [] if isinstance(rec.get("items"), list) else []:
                 if isinstance(element, dict):
                     found += ["items." + k for k, v in element.items() if isinstance(v, (list, dict))]
-            return sorted(set(str(k) for k in found))
+            return ",".join(sorted(set(str(k) for k in found)))
 
         for name, text in zip(pdf["file_name"], pdf["content"]):
             try:
@@ -113,8 +113,8 @@ def parse_yaml_batches(batches, root_key: str):
             for pos, rec in enumerate(records or [], start=1):
                 emit(name, pos, json.dumps(rec, ensure_ascii=False, default=str), None,
                      nested=nested_fields(rec))
-        yield pd.DataFrame(out, columns=list(PARSED_SCHEMA.fieldNames())).astype(
-            {"position": "Int32"})
+        yield pd.DataFrame({k: pd.Series(v, dtype=object) for k, v in out.items()},
+                           columns=list(PARSED_SCHEMA.fieldNames()))
 
 
 # Executors run the parser without needing this package installed.
@@ -159,7 +159,8 @@ def conform_records(parsed: DataFrame, schema: T.StructType = ORDER_SCHEMA, with
     """
     declared = [f.name for f in schema.fields]
     m = _text_map(F.col("record"))
-    nested = F.coalesce(F.col("nested"), F.array().cast("array<string>"))
+    nested = F.when(F.coalesce(F.col("nested"), F.lit("")) == "", F.array().cast("array<string>")).otherwise(
+        F.split(F.col("nested"), ","))
     staged = parsed.select("file_name", "position", m.alias("_m"), nested.alias("_nested"))
     elements = F.from_json(F.col("_m")["items"], _TEXT_MAPS)
     cols, mistyped = [], []
