@@ -21,6 +21,9 @@ from strata.sources.delimited import read_delimited
 from strata.sources.json_records import read_json_records
 from strata.sources.yaml_records import read_yaml_records
 
+# Versions still tied on load time and update text are told apart by their scalar fields, so reports
+# that never read the (wide) items array do not have to scan it.
+ORDER_TIEBREAK = tuple(f for f in ORDER_FIELDS if f != "items")
 CUSTOMER_SCALARS = ("id", "created_at", "dob", "email", "firstname", "gender", "lastname", "taxvat", "updated_at")
 ADDRESS_COLUMNS = ("default_billing", "region_code", "country", "default_shipping")
 PRODUCT_DETAIL_COLUMNS = ("product_name", "brand", "product_size", "list_price", "peso_em_g")
@@ -60,7 +63,8 @@ def bronze_products(product_lines: DataFrame, run_ts, sep: str = "¢") -> DataFr
 def latest_orders(order_history: DataFrame) -> DataFrame:
     """Newest loaded version per order id (greatest ``datalog``, then ``date_update`` text), with ``datalog``."""
     rows = order_history.select(*ORDER_FIELDS, "datalog")
-    return dedupe_latest(rows, ["code_order_id"], ["datalog", "date_update"], drop_null_keys=True)
+    return dedupe_latest(rows, ["code_order_id"], ["datalog", "date_update"], drop_null_keys=True,
+                         tiebreak=ORDER_TIEBREAK)
 
 
 def silver_orders(order_history: DataFrame) -> DataFrame:

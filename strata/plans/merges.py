@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.relational import dedupe_latest
+from strata.plans.layers import ORDER_TIEBREAK
 from strata.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
 
 
@@ -23,7 +24,8 @@ def upsert_orders(state: DataFrame, landed: DataFrame) -> DataFrame:
     """
     cols = [*ORDER_FIELDS, "datalog", "from_landing"]
     rows = state.select(*cols).unionByName(landed.select(*cols))
-    return dedupe_latest(rows, ["code_order_id"], ["datalog", "date_update"], drop_null_keys=True)
+    return dedupe_latest(rows, ["code_order_id"], ["datalog", "date_update"], drop_null_keys=True,
+                         tiebreak=ORDER_TIEBREAK)
 
 
 def upsert_customers(state: DataFrame, landed: DataFrame) -> DataFrame:
