@@ -215,3 +215,36 @@ def identity_links(latest_customers: DataFrame) -> DataFrame:
     email = latest_customers.select("id", F.concat(F.lit("e:"), email_key("email")).alias("link"))
     tax = latest_customers.select("id", F.concat(F.lit("t:"), blank_to_null("taxvat")).alias("link"))
     return email.unionByName(tax).where(F.col("link").isNotNull()).distinct()
+
+
+# Accented letters and the plain letters they fold to, for matching names typed with or without accents.
+ACCENTED = "áàâãäåéèêëíìîïóòôõöúùûüýÿçñ"
+UNACCENTED = "aaaaaaeeeeiiiiooooouuuuyycn"
+
+
+def fold_text(c) -> Column:
+    """Lower-cased, trimmed text with accents folded to plain letters."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.translate(F.lower(F.trim(c)), ACCENTED, UNACCENTED)
+
+
+def fuzzy_identity_links(latest_customers: DataFrame) -> DataFrame:
+    """``(id, link)`` pairs whose shared values suggest two records are one person.
+
+    Each record yields up to three keys, all tied to the birth date: the
+    accent-folded full name (accents, case), the phonetic codes of first and
+    last name (typos that keep the sound), and the e-mail's local part with
+    digits and punctuation removed (a changed provider or number).  Records
+    without a birth date or a name give no key.
+    """
+    first, last = fold_text("firstname"), fold_text("lastname")
+    dob = F.col("dob")
+    local = F.regexp_replace(F.split(fold_text("email"), "@").getItem(0), r"[^a-z]", "")
+    named = (first != "") & (last != "") & dob.isNotNull()
+    keys = [
+        F.when(named, F.concat_ws("|", F.lit("n"), first, last, dob)),
+        F.when(named, F.concat_ws("|", F.lit("s"), F.soundex(first), F.soundex(last), dob)),
+        F.when(dob.isNotNull() & (F.length(local) >= 4), F.concat_ws("|", F.lit("e"), local, dob)),
+    ]
+    return latest_customers.select("id", F.explode(F.array(*keys)).alias("link")).where(
+        F.col("link").isNotNull()).distinct()
