@@ -30,6 +30,36 @@ def read_grams_number(text: Column) -> Column:
     return F.when(t.rlike(_NUMERAL), t.try_cast("decimal(38,10)"))
 
 
+def fill_nulls(c, value=0) -> Column:
+    """A numeric column with nulls replaced by ``value`` (text columns are left as they are)."""
+    return F.coalesce(_col(c), F.lit(value))
+
+
+def normalize_decimal_comma(c) -> Column:
+    """Every ',' replaced by '.'; null stays null."""
+    return F.translate(_col(c), ",", ".")
+
+
+def kilograms_to_grams(size: Column) -> Column:
+    """Lower-cased size without 'kg', read as a number, times 1000."""
+    return read_grams_number(F.replace(F.lower(size), F.lit("kg"), F.lit(""))) * 1000
+
+
+def milligrams_to_grams(size: Column) -> Column:
+    """Size without lower-case 'mg', read as a number, divided by 1000."""
+    return read_grams_number(F.replace(size, F.lit("mg"), F.lit(""))) / 1000
+
+
+def capsules_to_grams(size: Column) -> Column:
+    """Size without 'caps' and without every 'g'; the capsule count is taken as grams."""
+    return read_grams_number(F.translate(F.replace(size, F.lit("caps"), F.lit("")), "g", ""))
+
+
+def plain_grams(size: Column) -> Column:
+    """Size without every 'g', 'r' and '|', read as grams."""
+    return read_grams_number(F.translate(size, "gr|", ""))
+
+
 @dataclass(frozen=True)
 class WeightRule:
     """One branch: a test on the cleaned size, and how the grams are read from it."""
@@ -39,26 +69,22 @@ class WeightRule:
     grams: Callable[[Column], Column]
 
 
-# The default rules, in the order they are tried:
-#   kg    - text containing 'kg' in any case: drop it (lower-cased text), times 1000
-#   mg    - text containing lower-case 'mg': drop it, divided by 1000
-#   caps  - text containing lower-case 'caps': drop it and every 'g', count read as grams
-#   plain - otherwise drop every 'g', 'r' and '|' and read grams
+# The default rules, in the order they are tried; the first whose test matches decides:
+#   kg    - text containing 'kg' in any case
+#   mg    - text containing lower-case 'mg'
+#   caps  - text containing lower-case 'caps'
+#   plain - anything else
 DEFAULT_RULES: tuple[WeightRule, ...] = (
-    WeightRule("kg", lambda s: F.lower(s).contains("kg"),
-               lambda s: read_grams_number(F.replace(F.lower(s), F.lit("kg"), F.lit(""))) * 1000),
-    WeightRule("mg", lambda s: s.contains("mg"),
-               lambda s: read_grams_number(F.replace(s, F.lit("mg"), F.lit(""))) / 1000),
-    WeightRule("caps", lambda s: s.contains("caps"),
-               lambda s: read_grams_number(F.translate(F.replace(s, F.lit("caps"), F.lit("")), "g", ""))),
-    WeightRule("plain", lambda s: F.lit(True),
-               lambda s: read_grams_number(F.translate(s, "gr|", ""))),
+    WeightRule("kg", lambda s: F.lower(s).contains("kg"), kilograms_to_grams),
+    WeightRule("mg", lambda s: s.contains("mg"), milligrams_to_grams),
+    WeightRule("caps", lambda s: s.contains("caps"), capsules_to_grams),
+    WeightRule("plain", lambda s: F.lit(True), plain_grams),
 )
 
 
 def clean_size(c) -> Column:
-    """Every ',' replaced by '.'; null stays null."""
-    return F.translate(_col(c), ",", ".")
+    """The size text as the rules read it: decimal commas turned into dots."""
+    return normalize_decimal_comma(c)
 
 
 def weight_in_grams(size, rules: tuple[WeightRule, ...] = DEFAULT_RULES, fallback: float | None = 0.0) -> Column:
@@ -69,7 +95,7 @@ def weight_in_grams(size, rules: tuple[WeightRule, ...] = DEFAULT_RULES, fallbac
         branch = rule.grams(s)
         expr = F.when(rule.matches(s), branch) if expr is None else expr.when(rule.matches(s), branch)
     grams = expr.cast("double")
-    return grams if fallback is None else F.coalesce(grams, F.lit(float(fallback)))
+    return grams if fallback is None else fill_nulls(grams, float(fallback))
 
 
 def weight_rule(size, rules: tuple[WeightRule, ...] = DEFAULT_RULES) -> Column:
