@@ -192,9 +192,11 @@ def write_partitioned_table_job(spark: SparkSession, data_dir: str,
     store = _store(spark, data_dir)
     version = write_partitioned_table(store, "order_history_partitioned", rows, field_partition)
     stored = store.read_version(version)
-    # Partition values follow from datalog, so any row of a group carries them.
-    parts = [(F.first(c) if c in stored.columns else F.lit(None).cast("string")).alias(c) for c in PARTITION_COLUMNS]
-    return stored.groupBy("code_order_id", "datalog", "source_file").agg(*parts, F.count(F.lit(1)).alias("rows"))
+    # Partition values follow from datalog, so grouping by them too leaves the groups unchanged.
+    parts = [c if c in stored.columns else F.lit(None).cast("string").alias(c) for c in PARTITION_COLUMNS]
+    keyed = stored.select("code_order_id", "datalog", "source_file", *parts)
+    return keyed.groupBy("code_order_id", "datalog", "source_file", *PARTITION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("rows"))
 
 
 def export_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:

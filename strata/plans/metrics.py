@@ -101,17 +101,17 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank") -
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
-    months = buyers(orders).select("code_customer_id", F.substring("date_create", 1, 7).alias("month")).distinct()
-    cohorts = months.groupBy("code_customer_id").agg(F.min("month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    joined = months.join(cohorts, "code_customer_id")
-    offset = (F.months_between(F.to_date(F.concat("month", F.lit("-01"))),
-                               F.to_date(F.concat("cohort_month", F.lit("-01")))).cast("int"))
-    active = joined.withColumn("month_offset", offset).groupBy("cohort_month", "month_offset").agg(
+    # Months as integers (year * 12 + month - 1) keep every aggregation a hash aggregation.
+    index = F.substring("date_create", 1, 4).cast("int") * 12 + F.substring("date_create", 6, 2).cast("int") - 1
+    months = buyers(orders).select("code_customer_id", index.alias("m")).distinct()
+    cohorts = months.groupBy("code_customer_id").agg(F.min("m").alias("c"))
+    sizes = cohorts.groupBy("c").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = months.join(cohorts, "code_customer_id").groupBy("c", (F.col("m") - F.col("c")).alias("month_offset")).agg(
         F.count(F.lit(1)).alias("active"))
-    out = active.join(sizes, "cohort_month")
-    return out.select("cohort_month", "month_offset", "active", "cohort_size",
-                      (F.col("active") / F.col("cohort_size")).alias("retention"))
+    out = active.join(sizes, "c")
+    cohort_month = F.format_string("%04d-%02d", F.floor(F.col("c") / 12).cast("int"), (F.col("c") % 12 + 1).cast("int"))
+    return out.select(cohort_month.alias("cohort_month"), F.col("month_offset").cast("int").alias("month_offset"),
+                      "active", "cohort_size", (F.col("active") / F.col("cohort_size")).alias("retention"))
 
 
 def running_customer_value(orders: DataFrame) -> DataFrame:
@@ -227,8 +227,8 @@ def _qty(c: str) -> Column:
 def product_metrics(lines: DataFrame) -> DataFrame:
     """``lines`` are matched order lines (see ``matched_lines``)."""
     price, invoiced = _qty("base_price"), _qty("qty_invoiced")
-    return lines.groupBy("code_product_id").agg(
-        F.first("product_name").alias("product_name"),
+    # One catalogue row per product, so its name is fixed by the key; grouping by both keeps a hash aggregate.
+    return lines.groupBy("code_product_id", "product_name").agg(
         F.coalesce(F.sum(_qty("qty_ordered")), F.lit(0.0)).alias("units_ordered"),
         F.coalesce(F.sum(invoiced), F.lit(0.0)).alias("units_invoiced"),
         F.coalesce(F.sum(_qty("qty_canceled")), F.lit(0.0)).alias("units_canceled"),
