@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.weight import clean_size, weight_in_grams
-from strata.jobs.pipeline import (DEFAULT_RUN_TS, Inputs, Refresh, RefreshStopped, dataset_store, extract_summary,
+from strata.jobs.refresh import (DEFAULT_RUN_TS, Inputs, Refresh, RefreshStopped, dataset_store, extract_summary,
                                   quarantine, run_key)
 from strata.operators import nested, relational
 from strata.operators.metadata import add_date_partitions

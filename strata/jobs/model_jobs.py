@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs.layer_jobs import _silver_products
-from strata.jobs.pipeline import Inputs
+from strata.jobs.refresh import Inputs
 from strata.plans import layers, models
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs.layer_jobs import _silver_products
-from strata.jobs.pipeline import DEFAULT_RUN_TS, Inputs
+from strata.jobs.refresh import DEFAULT_RUN_TS, Inputs
 from strata.plans import layers, metrics, quality
 
 

@@ -3,7 +3,7 @@
 Bronze lands the landing files with load metadata; silver keeps the newest
 version of every order, customer and product and flattens them; gold joins
 them for reporting.  These functions only describe plans — writing is the
-caller's choice (see ``strata.jobs.pipeline``).
+caller's choice (see ``strata.jobs.refresh``).
 """
 
 from __future__ import annotations

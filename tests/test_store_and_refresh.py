@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from strata.jobs.pipeline import Refresh, RefreshStopped
+from strata.jobs.refresh import Refresh, RefreshStopped
 from strata.sinks.tables import TableStore, write_partitioned_table
 from tests.conftest import data_dir
 
