@@ -26,7 +26,8 @@ from strata.sinks.tables import TableStore
 from strata.sources.delimited import delimited_rejects
 from strata.sources.json_records import json_rejects
 from strata.sources.tables import read_input
-from strata.sources.yaml_records import yaml_rejects
+from strata.session import materialize
+from strata.sources.yaml_records import parse_yaml_files, yaml_rejects
 
 # Run time used when a job is started without one: later than every load in the history.
 DEFAULT_RUN_TS = "2025-01-01 08:00:00"
@@ -93,6 +94,7 @@ class Refresh:
     before_commit: Callable[[str], None] | None = None
     counts: dict = field(default_factory=dict)
     versions: dict = field(default_factory=dict)
+    _parsed: DataFrame | None = field(default=None, repr=False)
 
     @property
     def key(self) -> str:
@@ -130,16 +132,22 @@ class Refresh:
 
     # ------------------------------------------------------------ stage 1
 
+    def parsed_order_files(self) -> DataFrame:
+        """The landing YAML files parsed once per run, for both the bronze rows and the quarantine."""
+        if self._parsed is None:
+            self._parsed = materialize(parse_yaml_files(self.inputs("order_yaml")))
+        return self._parsed
+
     def landing_to_bronze(self) -> list[str]:
-        self.table("bronze_orders", lambda: layers.bronze_orders_with_source(self.inputs("order_yaml"), self.run_ts),
-                   PARTITION_COLUMNS)
+        self.table("bronze_orders", lambda: layers.bronze_orders_with_source(
+            self.inputs("order_yaml"), self.run_ts, parsed=self.parsed_order_files()), PARTITION_COLUMNS)
         self.table("bronze_customers",
                    lambda: layers.bronze_customers(self.inputs("customer_json"), self.run_ts, keep_source=True),
                    PARTITION_COLUMNS)
         self.table("bronze_products", lambda: layers.bronze_products(self.inputs("product_lines"), self.run_ts),
                    PARTITION_COLUMNS)
         self.table("quarantine", lambda: quarantine(self.inputs("order_yaml"), self.inputs("customer_json"),
-                                                    self.inputs("product_lines")))
+                                                    self.inputs("product_lines"), self.parsed_order_files()))
         return ["bronze_orders", "bronze_customers", "bronze_products", "quarantine"]
 
     # ------------------------------------------------------------ stage 2
@@ -191,9 +199,10 @@ class Refresh:
         return names
 
 
-def quarantine(order_files: DataFrame, customer_files: DataFrame, product_lines: DataFrame) -> DataFrame:
+def quarantine(order_files: DataFrame, customer_files: DataFrame, product_lines: DataFrame,
+               parsed_orders: DataFrame | None = None) -> DataFrame:
     """Every landing unit that cannot be loaded, with its source, raw text and reason."""
-    orders = yaml_rejects(order_files).select(
+    orders = yaml_rejects(order_files, parsed=parsed_orders).select(
         F.lit("orders").alias("source"), "file_name", F.lit(None).cast("int").alias("line_no"), "raw_text", "reason")
     customers = json_rejects(customer_files).select(
         F.lit("customers").alias("source"), "file_name", F.lit(None).cast("int").alias("line_no"), "raw_text", "reason")

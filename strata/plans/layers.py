@@ -37,9 +37,11 @@ def bronze_orders(order_files: DataFrame, run_ts, root_key: str = "orders") -> D
     return land(records, ORDERS_SPEC, run_ts)
 
 
-def bronze_orders_with_source(order_files: DataFrame, run_ts, root_key: str = "orders") -> DataFrame:
+def bronze_orders_with_source(order_files: DataFrame, run_ts, root_key: str = "orders",
+                              parsed: DataFrame | None = None) -> DataFrame:
     """As ``bronze_orders``, keeping each record's file as ``source_file``."""
-    records = read_yaml_records(order_files, root_key).select(*ORDER_FIELDS, F.col("file_name").alias("source_file"))
+    records = read_yaml_records(order_files, root_key, parsed=parsed).select(
+        *ORDER_FIELDS, F.col("file_name").alias("source_file"))
     return land(records, ORDERS_SPEC, run_ts)
 
 

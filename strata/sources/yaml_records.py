@@ -192,13 +192,18 @@ def conform_records(parsed: DataFrame, schema: T.StructType = ORDER_SCHEMA, with
     )
 
 
-def read_yaml_records(files: DataFrame, root_key: str = "orders", schema: T.StructType = ORDER_SCHEMA) -> DataFrame:
-    """One typed row per record of every accepted file, with ``file_name`` and ``position``."""
-    parsed = parse_yaml_files(files, root_key).where(F.col("reason").isNull())
-    return conform_records(parsed, schema)
+def read_yaml_records(files: DataFrame, root_key: str = "orders", schema: T.StructType = ORDER_SCHEMA,
+                      parsed: DataFrame | None = None) -> DataFrame:
+    """One typed row per record of every accepted file, with ``file_name`` and ``position``.
+
+    ``parsed`` may pass in the output of ``parse_yaml_files`` already computed for these files.
+    """
+    parsed = parse_yaml_files(files, root_key) if parsed is None else parsed
+    return conform_records(parsed.where(F.col("reason").isNull()), schema)
 
 
-def yaml_rejects(files: DataFrame, root_key: str = "orders") -> DataFrame:
+def yaml_rejects(files: DataFrame, root_key: str = "orders", parsed: DataFrame | None = None) -> DataFrame:
     """One row per rejected file: ``file_name``, ``reason``, ``detail`` and its unchanged ``raw_text``."""
-    rejected = parse_yaml_files(files, root_key).where(F.col("reason").isNotNull())
+    parsed = parse_yaml_files(files, root_key) if parsed is None else parsed
+    rejected = parsed.where(F.col("reason").isNotNull())
     return rejected.select("file_name", "reason", "detail", F.col("record").alias("raw_text"))
