@@ -18,8 +18,7 @@ from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from strata.operators.metadata import resolve_partitioning
@@ -118,13 +117,12 @@ class TableStore:
             # Group rows by partition value before writing, so each partition folder gets a few large
             # files instead of one small file per task; adaptive execution splits a skewed partition.
             df = df.hint("rebalance", *parts)
-        # The row count is gathered while the write runs, so no second pass over the data is needed.
-        observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
+        writer = df.write.mode("overwrite").format(fmt)
         if parts:
             writer = writer.partitionBy(*parts)
         writer.save(path)
-        rows = int(observed.get["rows"])
+        # Counting the written Parquet files reads only their footers.
+        rows = self.spark.read.format(fmt).schema(df.schema).load(path).count()
         committed = TableVersion(table_name, version, path, run_key, rows, tuple(parts), df.schema, fmt, note)
         if before_commit is not None:
             before_commit()
@@ -144,9 +142,8 @@ class TableStore:
         written once.
         """
         path = f"{self.root}/{table_name}/batch={batch}"
-        observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        rows = int(observed.get["rows"])
+        df.write.mode("overwrite").parquet(path)
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
         committed = TableVersion(table_name, f"batch={batch}", path, None, rows, (), df.schema, "parquet",
                                  note if note is not None else "append")
         self._append_commit(committed)
