@@ -178,3 +178,11 @@ def customer_versions_scd2_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     history = quality.customer_versions_scd2(Inputs(spark, data_dir)("customer_feed"))
     return _stored(spark, "customer_versions", history, data_dir=data_dir)
+
+
+def catalogue_price_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List price of every product in every catalogue file, against its previous file."""
+    from strata.sources.delimited import read_delimited
+
+    lines = read_delimited(Inputs(spark, data_dir)("product_lines")).withColumnRenamed("file_name", "source_file")
+    return metrics.catalogue_price_changes(lines)

@@ -17,7 +17,7 @@ from strata.functions.text import region_key, status_key
 from strata.functions.weight import weight_rule
 from strata.operators.ranking import (gaps_by_key, lower_median_by_group, quintile_score, running_total_by_key,
                                       strictly_smaller_count)
-from strata.operators.relational import product_key
+from strata.operators.relational import dedupe_latest, product_key
 from strata.schemas import ITEM_FIELDS
 from strata.session import materialize
 
@@ -316,3 +316,23 @@ def product_size_audit(products: DataFrame) -> DataFrame:
     return products.groupBy(weight_rule("product_size").alias("rule")).agg(
         F.count(F.lit(1)).alias("products"), F.count(F.when(F.col("peso_em_g") == 0, 1)).alias("zero_weight"),
         F.sum("peso_em_g").alias("total_grams"))
+
+
+def catalogue_price_changes(catalogue_rows: DataFrame) -> DataFrame:
+    """Per product and catalogue file: its list price there, the price in its previous file, and the change.
+
+    ``catalogue_rows`` are accepted catalogue lines (``source_file``, ``line_no``,
+    ``code_product_id``, ``list_price`` text).  A product listed twice in one file
+    takes its last line there; prices are read like line prices (decimal comma
+    accepted).  The window is per product over its files, so it holds one row
+    per file that lists the product.
+    """
+    per_file = dedupe_latest(
+        catalogue_rows.where(F.col("code_product_id").isNotNull()).select(
+            "code_product_id", "source_file", "line_no", "list_price"),
+        ["code_product_id", "source_file"], ["line_no"])
+    priced = per_file.select("code_product_id", F.col("source_file").alias("file_name"),
+                             read_loose_decimal("list_price").alias("list_price"))
+    w = Window.partitionBy("code_product_id").orderBy("file_name")
+    out = priced.withColumn("previous_price", F.lag("list_price").over(w))
+    return out.withColumn("change", F.col("list_price") - F.col("previous_price"))
