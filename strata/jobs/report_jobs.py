@@ -186,3 +186,8 @@ def catalogue_price_changes_job(spark: SparkSession, data_dir: str) -> DataFrame
 
     lines = read_delimited(Inputs(spark, data_dir)("product_lines")).withColumnRenamed("file_name", "source_file")
     return metrics.catalogue_price_changes(lines)
+
+
+def order_cycle_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from creation to last update of canceled and completed orders, per region and month."""
+    return metrics.order_cycle_times(_orders(spark, data_dir))

@@ -336,3 +336,25 @@ def catalogue_price_changes(catalogue_rows: DataFrame) -> DataFrame:
     w = Window.partitionBy("code_product_id").orderBy("file_name")
     out = priced.withColumn("previous_price", F.lag("list_price").over(w))
     return out.withColumn("change", F.col("list_price") - F.col("previous_price"))
+
+
+def order_cycle_times(orders: DataFrame) -> DataFrame:
+    """Per delivery region, creation month and final status (canceled or complete): hours to the last update.
+
+    Orders need valid creation and update times with the update not before
+    creation.  The median is the lower median, found from per-value counts so
+    a large region never lands in one task.
+    """
+    status = status_key("status")
+    timed = orders.where(status.isin("canceled", "complete")).select(
+        region_key("region_delivery").alias("region_delivery"), valid_month("date_create").alias("order_month"),
+        status.alias("status"),
+        ((F.unix_micros(valid_timestamp("date_update")) - F.unix_micros(valid_timestamp("date_create"))) / 3.6e9)
+        .alias("hours")).where(F.col("hours").isNotNull() & (F.col("hours") >= 0))
+    keys = ["region_delivery", "order_month", "status"]
+    stats = timed.groupBy(*keys).agg(F.count(F.lit(1)).alias("orders"), F.avg("hours").alias("mean_hours"),
+                                     F.max("hours").alias("max_hours"))
+    median = lower_median_by_group(timed, keys, "hours", "median_hours")
+    cond = [stats[k].eqNullSafe(median[k]) for k in keys]
+    out = stats.join(median, cond[0] & cond[1] & cond[2], "left")
+    return out.select(*[stats[k] for k in keys], "orders", "mean_hours", "median_hours", "max_hours")
