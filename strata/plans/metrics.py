@@ -262,14 +262,26 @@ def weight_shipped_by_region(lines: DataFrame) -> DataFrame:
 
 
 def price_history(lines: DataFrame) -> DataFrame:
-    """``lines`` are order lines (matched or not) carrying ``date_create``."""
+    """``lines`` are order lines (matched or not) carrying ``date_create``.
+
+    The last price is the one on the line whose order was created last, ties by
+    the greater order key, then the greater line position.  It is found in two
+    hash aggregations: the latest creation time per group, then, among the lines
+    at that time, the greatest (order key, position) packed into one long.
+    """
     priced = lines.select(read_integer("product_id").alias("product_id"), _qty("base_price").alias("price"),
-                          valid_timestamp("date_create").alias("_t"), "code_order_id", "item_pos",
+                          F.unix_micros(valid_timestamp("date_create")).alias("_t"), "code_order_id", "item_pos",
                           valid_month("date_create").alias("month"))
     priced = priced.where(F.col("product_id").isNotNull() & F.col("price").isNotNull() & F.col("_t").isNotNull())
-    return priced.groupBy("product_id", "month").agg(
+    keys = ["product_id", "month"]
+    stats = priced.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("lines"), F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-        F.max_by("price", F.struct("_t", "code_order_id", "item_pos")).alias("last_price"))
+        F.max("_t").alias("_t_last"))
+    # Line positions stay below 2^20, so the packed key orders by order key first, then position.
+    packed = F.col("code_order_id") * F.lit(1 << 20) + F.col("item_pos")
+    last = priced.join(stats.select(*keys, "_t_last"), keys).where(F.col("_t") == F.col("_t_last")).groupBy(
+        *keys).agg(F.max_by("price", packed).alias("last_price"))
+    return stats.join(last, keys).select(*keys, "lines", "min_price", "max_price", "last_price")
 
 
 def basket_pairs(lines: DataFrame, min_orders: int = 5) -> DataFrame:
