@@ -1,0 +1,22 @@
+-- Sentences each document loses because an earlier place has them in the same run of three.
+WITH cut AS (
+    SELECT doc_id, coalesce(text, '') AS t,
+           string_split(regexp_replace(coalesce(text, ''),
+               '([.!?][\x20\x09-\x0D]+|\n[\x20\x09-\x0D]*)([^\x20\x09-\x0D])', '\1' || chr(1) || '\2', 'g'), chr(1)) AS s
+    FROM documents
+), places AS (
+    SELECT doc_id, s, unnest(generate_series(1, greatest(len(s) - 2, 1))) AS pos FROM cut WHERE t <> ''
+), runs AS (
+    SELECT doc_id, pos, list_transform(s[pos:pos + 2], lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS run
+    FROM places
+), later AS (
+    SELECT doc_id, pos FROM runs WHERE array_to_string(run, '') <> ''
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, pos) > 1
+), removed AS (
+    SELECT DISTINCT doc_id, pos + k AS pos FROM later, (SELECT unnest([0, 1, 2]) AS k)
+), sentences AS (
+    SELECT doc_id, unnest(s) AS sentence, generate_subscripts(s, 1) AS pos FROM cut
+)
+SELECT s.doc_id, count(*) FILTER (sentence <> '') AS n_sentences, count(r.pos) AS n_removed,
+       sha256(coalesce(string_agg(sentence, '' ORDER BY s.pos) FILTER (r.pos IS NULL), '')) AS kept_sha256
+FROM sentences s LEFT JOIN removed r USING (doc_id, pos) GROUP BY s.doc_id
