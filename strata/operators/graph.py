@@ -1,12 +1,11 @@
-"""Connected components of an entity-to-link relation, by iterative min-label propagation.
-
-Entities (customer ids) and link values (an e-mail key, a tax id) form a
-bipartite graph.  Each round gives every link the smallest label among its
-entities, then every entity the smallest label among its links, using two
-grouped aggregations with partial aggregation, so a link shared by very many
-entities is combined map-side instead of in one task.  Rounds repeat until
-no label changes; lineage is cut with a reliable checkpoint every few rounds
-so the plan does not grow with the number of rounds.
+"""Connected components of large graphs.
+
+``linked_components`` alternates two steps that rewire edges towards smaller
+nodes until every component is a star around its smallest node.  In the
+first, each node passes its greater neighbours to the smallest it knows; in
+the second, its smaller ones.  The number of rounds grows with the logarithm
+of a component's size, not with the length of its longest chain, and the
+edges never get more than they were plus one per node.
 """
 
 from __future__ import annotations
@@ -14,31 +13,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import usable_checkpoint_dir
-
-
-def connected_components(links: DataFrame, entity: str = "id", link: str = "link", max_rounds: int = 100,
-                         checkpoint_every: int = 3) -> DataFrame:
-    """``(entity, component)``: the smallest entity id reachable through shared links."""
-    edges = links.select(entity, link).distinct()
-    labels = edges.select(entity).distinct().withColumn("component", F.col(entity))
-    can_checkpoint = usable_checkpoint_dir(edges.sparkSession) is not None
-    if can_checkpoint:
-        edges = edges.checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        link_labels = edges.join(labels, entity).groupBy(link).agg(F.min("component").alias("_lc"))
-        proposed = edges.join(link_labels, link).groupBy(entity).agg(F.min("_lc").alias("_pc"))
-        updated = labels.join(proposed, entity, "left").select(
-            entity, F.least(F.col("component"), F.coalesce("_pc", F.col("component"))).alias("component"))
-        if can_checkpoint and round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), entity).where(
-            F.col("component") != F.col("_old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+from strata.session import materialize
+
+
+def _towards_smallest(edges: DataFrame) -> DataFrame:
+    """Link every node's greater neighbours to the smallest of the node and its neighbours."""
+    both = edges.select("a", "b").union(edges.select("b", "a"))
+    lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def _smaller_together(edges: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them; ``a`` is the greater end of each edge."""
+    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
+    moved = edges.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.union(lowest.select("a", F.col("low").alias("b"))).distinct()
+
+
+def linked_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, component)`` for every node with an edge to another: the smallest node it can reach."""
+    a, b = F.col(left), F.col(right)
+    now = materialize(edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
+    seen = None
+    while True:
+        # Once the edges are stars around smallest nodes, both steps leave them as they are.
+        state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels
+        seen = state
+        now = materialize(_smaller_together(_towards_smallest(now)))
+    roots = now.select("b").distinct()
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        roots.select(F.col("b").alias("node"), F.col("b").alias("component")))
+
+
+def connected_components(links: DataFrame, entity: str = "id", link: str = "link") -> DataFrame:
+    """``(entity, component)``: the smallest entity id reachable through shared links.
+
+    Entities and the values they share (an e-mail key, a tax id) form a
+    graph with two kinds of nodes.  It has the same components as one that
+    links each entity to the smallest entity with the same value.
+    """
+    pairs = links.select(F.col(entity).alias("entity"), F.col(link).alias("link")).distinct()
+    lowest = pairs.groupBy("link").agg(F.min("entity").alias("low"))
+    found = linked_components(pairs.join(lowest, "link").select("entity", "low"), "entity", "low")
+    return pairs.select("entity").distinct().join(found, F.col("entity") == F.col("node"), "left").select(
+        F.col("entity").alias(entity), F.coalesce("component", "entity").alias("component"))
