@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, line_dedup, sentence_spans, source_mix
+from strata.llm import byte_bpe, exact_dedup, line_dedup, near_copies, sentence_spans, source_mix
 from strata.sources.tables import read_input
 
 
@@ -31,3 +31,16 @@ def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix takes, with its source's size and target."""
     mixed = source_mix.mix_decisions(read_input(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def token_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ids each text encodes to, with digests of the ids and of the bytes they decode to."""
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = byte_bpe.decode_texts(byte_bpe.encode_texts(docs).drop("text"))
+    return decoded.select("doc_id", byte_bpe.n_tokens().alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are near copies of each other, and which of them stays."""
+    return near_copies.near_copies(read_input(spark, data_dir, "documents"))

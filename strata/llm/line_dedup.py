@@ -33,8 +33,9 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         split.where(F.col("doc_id").isNotNull()).select("doc_id", "text_hash", F.posexplode("lines").alias("at", "line"))
         .select("doc_id", "text_hash", "at", key.alias("key")).where(F.length("key") >= min_chars)
         .select("doc_id", "text_hash", "at", *hashed(ascii_lower(F.col("key")))))
-    shared = found.groupBy("h1", "h2").agg(
-        F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("last")).where(F.col("docs") >= min_docs)
+    # Written out, so that a line of very many documents can be split over several tasks in the join.
+    shared = materialize(found.groupBy("h1", "h2").agg(
+        F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("last")).where(F.col("docs") >= min_docs))
     dropped = found.join(shared, ["h1", "h2"]).where(F.col("doc_id") < F.col("last")).groupBy(
         "doc_id", "text_hash").agg(F.collect_set("at").alias("dropped"))
     rows = split.join(dropped, ["doc_id", "text_hash"], "left")

@@ -7,7 +7,8 @@ Runs overlap, so a repeated passage of any length is removed whole, while a
 single sentence that happens to recur stays.
 
 A sentence ends after ``.``, ``!`` or ``?`` and white space, or at a line
-feed; it is compared without white space at its ends.  A text with
+feed, and at the latest after 16 words, so that a passage without full stops
+is found too; it is compared without white space at its ends.  A text with
 fewer sentences than a run is one run.
 
 Edge cases: null, empty and blank texts have nothing to compare and stay;
@@ -22,16 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.text_columns import ASCII_SPACE, hashed, whole
+from strata.session import materialize
 
 #: Before a character that follows white space after ``.``, ``!`` or ``?``, or after a line feed.
 SENTENCE_END = (r"(?=[^\x20\x09-\x0D])(?<=[\x20\x09-\x0D])"
                 r"(?<=[.!?][\x20\x09-\x0D]{1,9}|\n[\x20\x09-\x0D]{0,9})")
 
+#: At most 16 words with the white space around them.
+SENTENCE_PART = r"[\x20\x09-\x0D]*(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]*){1,16}|[\x20\x09-\x0D]+"
+
 
 def drop_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", run: int = 3) -> DataFrame:
     """One row per document: ``doc_id``, ``n_sentences``, ``n_removed``, ``removed`` (their positions), ``kept_text``."""
     split = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
-                        F.filter(F.split(whole(F.col(text)), SENTENCE_END, -1), lambda s: s != "").alias("sentences"),
+                        F.flatten(F.transform(F.split(whole(F.col(text)), SENTENCE_END, -1), lambda s: F.regexp_extract_all(
+                            s, F.lit(SENTENCE_PART), F.lit(0)))).alias("sentences"),
                         (F.btrim(whole(F.col(text)), F.lit(ASCII_SPACE)) != "").alias("filled"))
     keys = F.transform("sentences", lambda s: F.xxhash64(F.btrim(s, F.lit(ASCII_SPACE))))
     starts = F.sequence(F.lit(0), F.greatest(F.size("keys") - run, F.lit(0)))
@@ -39,7 +45,9 @@ def drop_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         "doc_id", "text_hash", "keys", F.explode(starts).alias("at"))
     runs = runs.select("doc_id", "text_hash", "at", *hashed(F.slice("keys", F.col("at") + 1, run)))
     place = F.struct("doc_id", "text_hash", "at")
-    repeated = runs.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1")
+    # Written out, so that a run of very many documents can be split over several tasks in the join.
+    repeated = materialize(runs.groupBy("h1", "h2").agg(
+        F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1"))
     later = runs.join(repeated, ["h1", "h2"]).where(place != F.col("first"))
     covered = later.groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("starts"))
     same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_text"))

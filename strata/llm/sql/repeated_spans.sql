@@ -1,9 +1,13 @@
 -- Sentences each document loses because an earlier place has them in the same run of three.
-WITH cut AS (
+WITH ended AS (
     SELECT doc_id, coalesce(text, '') AS t,
            string_split(regexp_replace(coalesce(text, ''),
                '([.!?][\x20\x09-\x0D]+|\n[\x20\x09-\x0D]*)([^\x20\x09-\x0D])', '\1' || chr(1) || '\2', 'g'), chr(1)) AS s
     FROM documents
+), cut AS (
+    SELECT doc_id, t, flatten(list_transform(s, lambda x: regexp_extract_all(
+               x, '[\x20\x09-\x0D]*(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]*){1,16}|[\x20\x09-\x0D]+'))) AS s
+    FROM ended
 ), places AS (
     SELECT doc_id, s, unnest(generate_series(1, greatest(len(s) - 2, 1))) AS pos FROM cut WHERE t <> ''
 ), runs AS (
@@ -15,7 +19,8 @@ WITH cut AS (
 ), removed AS (
     SELECT DISTINCT doc_id, pos + k AS pos FROM later, (SELECT unnest([0, 1, 2]) AS k)
 ), sentences AS (
-    SELECT doc_id, unnest(s) AS sentence, generate_subscripts(s, 1) AS pos FROM cut
+    SELECT doc_id, unnest(s) AS sentence, generate_subscripts(s, 1) AS pos
+    FROM (SELECT doc_id, CASE WHEN s = [] THEN [''] ELSE s END AS s FROM cut)
 )
 SELECT s.doc_id, count(*) FILTER (sentence <> '') AS n_sentences, count(r.pos) AS n_removed,
        sha256(coalesce(string_agg(sentence, '' ORDER BY s.pos) FILTER (r.pos IS NULL), '')) AS kept_sha256
