@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, exact_dedup, line_dedup, near_copies, sentence_spans, source_mix
+from strata.llm import byte_bpe, exact_dedup, line_dedup, near_copies, sentence_spans, similar_vectors, source_mix
 from strata.sources.tables import read_input
 
 
@@ -44,3 +44,8 @@ def token_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of each other, and which of them stays."""
     return near_copies.near_copies(read_input(spark, data_dir, "documents"))
+
+
+def similar_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many embeddings each links with, and which one of each group stays."""
+    return similar_vectors.similar_vectors(read_input(spark, data_dir, "embeddings"))
