@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, exact_dedup, line_dedup, near_copies, sentence_spans, similar_vectors, source_mix
+from strata.llm import (byte_bpe, exact_dedup, line_dedup, near_copies, quality, sentence_spans, similar_vectors,
+                        source_mix, toxicity)
 from strata.sources.tables import read_input
 
 
@@ -49,3 +50,22 @@ def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many embeddings each links with, and which one of each group stays."""
     return similar_vectors.similar_vectors(read_input(spark, data_dir, "embeddings"))
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; a third of the labels, chosen by id, is held out from training."""
+    docs, labels = read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "labels")
+
+    def held_out(doc_id):
+        return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+    scores = toxicity.score(docs, toxicity.fit(docs, labels.where(~held_out(F.col("doc_id")))))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, by its text and its source, and whether it stays."""
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
+    judged = quality.judge(docs, quality.fit(docs, read_input(spark, data_dir, "labels")))
+    return judged.select("row.doc_id", "score", "site_share", (F.coalesce("score", F.lit(1.0)) >= 0.5).alias("kept"))

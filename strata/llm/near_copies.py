@@ -171,14 +171,8 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sets, "node").groupBy("pair").applyInPandas(compare, "node long, low long")
 
 
-def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
-                percent: int = 75) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, kept``.
-
-    ``component_id`` is the smallest id reachable over links between
-    documents that share at least ``percent`` percent of their shingles.
-    The bands are laid out for thresholds of 75 and above.
-    """
+def _decided(docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
+    """One row per document: ``doc_id, h1, h2, n_shingles, component_id, stays``; h1 and h2 are hashes of the text."""
     if percent < 75:
         raise ValueError("the bands find pairs from 75 percent on")
     docs = docs.select(F.col(doc_id).alias("doc_id"), *hashed(whole(F.col(text))), F.col(text).alias("text"))
@@ -189,11 +183,39 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
     pairs = materialize(_block_pairs(texts))
     sets = materialize(_candidate_sets(docs, texts, pairs.select("node").distinct(), words))
     components = linked_components(_links(pairs, sets, percent), "node", "low")
+    place = F.struct(F.col("first").isNull().alias("unnamed"), "first", "node")
     grouped = texts.select("h1", "h2", "first", "node").join(components, "node", "left").select(
-        "h1", "h2", "first", F.coalesce("component", "node").alias("component"))
-    named = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = materialize(grouped.join(named, "component").select("h1", "h2", "component_id"))
+        "h1", "h2", "first", place.alias("place"), F.coalesce("component", "node").alias("component"))
+    best = grouped.groupBy("component").agg(F.min("place").alias("best"))
+    named = materialize(grouped.join(best, "component").select(
+        "h1", "h2", "first", F.col("best.first").alias("component_id"), (F.col("place") == F.col("best")).alias("best")))
     found = rows.select("doc_id", "n_shingles", "h1", "h2").join(named, ["h1", "h2"], "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"),
-                        F.col("doc_id").eqNullSafe(component).alias("kept"))
+    filled = F.col("n_shingles") > 0
+    return found.select(
+        "doc_id", "h1", "h2", "n_shingles", F.when(filled, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        (~filled | (F.col("best") & F.col("doc_id").eqNullSafe(F.col("first")))).alias("stays"))
+
+
+def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
+                percent: int = 75) -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+
+    ``component_id`` is the smallest id reachable over links between
+    documents that share at least ``percent`` percent of their shingles.
+    The bands are laid out for thresholds of 75 and above.
+    """
+    return _decided(docs, doc_id, text, words, percent).select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
+                        percent: int = 75) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each component, the text with the smallest id.
+
+    Rows that are equal in id and text stay or go together.
+    """
+    gone = _decided(docs, doc_id, text, words, percent).where("not stays").select(
+        F.col("doc_id").alias("gone_id"), F.col("h1").alias("gone_1"), F.col("h2").alias("gone_2")).distinct()
+    first, second = hashed(whole(docs[text]))
+    return docs.join(materialize(gone), docs[doc_id].eqNullSafe(F.col("gone_id")) & (first == F.col("gone_1")) & (
+        second == F.col("gone_2")), "left_anti")
