@@ -37,6 +37,8 @@ from strata.session import materialize
 
 #: Kinds of characters whose shares of a text are evidence.
 CHARACTERS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "|", "!?", "#$%&*@^~<>=_{}[]\\/+", ".,;:'\"()-", " \t\r\n")
+#: The table of sites is sent to every task only below this measured count of rows.
+BROADCAST_ROWS = 100_000
 _KIND = np.full(256, len(CHARACTERS))
 for _place, _characters in enumerate(CHARACTERS):
     _KIND[list(_characters.encode())] = _place
@@ -128,7 +130,9 @@ def judge(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame
     same = [F.col("row")[level].eqNullSafe(F.col(f"level_{i}")) for i, level in enumerate(model.levels)]
     shift = _log_odds(F.col("posterior")) - _log_odds(F.col("share"))
     odds = _log_odds(F.col("p")) + F.coalesce(shift, F.lit(0.0))
-    return rows.join(model.sites, same, "left").select(
+    # Otherwise the texts would be shuffled by site.
+    sites = F.broadcast(model.sites) if model.sites.count() <= BROADCAST_ROWS else model.sites
+    return rows.join(sites, same, "left").select(
         "row", (1 / (1 + F.exp(-odds))).alias("score"), F.col("posterior").alias("site_share"))
 
 
