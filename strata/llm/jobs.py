@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (byte_bpe, exact_dedup, line_dedup, near_copies, quality, sentence_spans, similar_vectors,
-                        source_mix, toxicity)
+from strata.llm import (byte_bpe, exact_dedup, line_dedup, near_copies, quality, repeated_bytes, sentence_spans,
+                        similar_vectors, source_mix, toxicity)
 from strata.sources.tables import read_input
 
 
@@ -69,3 +69,9 @@ def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_input(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
     judged = quality.judge(docs, quality.fit(docs, read_input(spark, data_dir, "labels")))
     return judged.select("row.doc_id", "score", "site_share", (F.coalesce("score", F.lit(1.0)) >= 0.5).alias("kept"))
+
+
+def repeated_bytes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses because an earlier one has them too, and a digest of what is left."""
+    kept = repeated_bytes.drop_repeated_bytes(read_input(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
