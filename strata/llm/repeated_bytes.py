@@ -41,11 +41,12 @@ ANCHOR = 8
 #: Bytes of text that a task cuts into pieces at once.
 SLICE_BYTES = 2_000_000
 #: Bytes of text for each shard; its pieces are about three times as long together.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 4_000_000
 
 _MIX, _DEAL = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _PLACE = np.uint64((1 << 24) - 1)
-_FIELDS = {"docs": "i8", "texts": "i8", "starts": "i8", "lefts": "u1", "sizes": "u2", "content": "u1"}
+#: What a shard gets of each piece; ``docs`` are stored as steps from one to the next, which take less room.
+_FIELDS = {"docs": "i8", "texts": "u4", "starts": "u4", "lefts": "u1", "sizes": "u2", "content": "u1"}
 
 
 def _eights(data: np.ndarray) -> np.ndarray:
@@ -96,12 +97,14 @@ def _dealt(texts: list[tuple[int, int, int, bytes]], shards: int, length: int) -
     values = {"docs": docs, "texts": hashes, "starts": places + first - (stops - lengths)[text], "lefts": anchor - first,
               "sizes": sizes, "content": content}
     cuts = np.concatenate(([0], np.flatnonzero(shard[1:] != shard[:-1]) + 1, [len(shard)])) if len(shard) else np.zeros(1, int)
-    pack = zstandard.ZstdCompressor(level=3).compress
+    pack = zstandard.ZstdCompressor(level=6).compress
     packed = []
     for name, kind in _FIELDS.items():
         at = before[cuts] if name == "content" else cuts
-        column = values[name].astype(kind)
-        packed.append(pa.array([pack(column[a:b].tobytes()) for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary()))
+        parts = [values[name][a:b].astype(kind) for a, b in zip(at[:-1], at[1:], strict=True)]
+        if name == "docs":
+            parts = [np.diff(part, prepend=0) for part in parts]
+        packed.append(pa.array([pack(part.tobytes()) for part in parts], pa.binary()))
     return pa.RecordBatch.from_arrays([pa.array(shard[cuts[:-1]], pa.int64()), *packed], ["shard", *_FIELDS])
 
 
@@ -170,9 +173,10 @@ def repeated_starts(docs: np.ndarray, lefts: np.ndarray, sizes: np.ndarray, cont
 def _spans(shard: pd.DataFrame, length: int) -> pd.DataFrame:
     """``doc_id, text_hash, first, last``: the bytes that documents lose by the matches of one shard."""
     unpack = zstandard.ZstdDecompressor().decompress
-    docs, texts, starts, lefts, sizes, content = (
-        np.concatenate([np.frombuffer(unpack(part), kind) for part in shard[name]]) for name, kind in _FIELDS.items())
-    piece, place = repeated_starts(docs, lefts.astype(np.int64), sizes.astype(np.int64), content, length)
+    steps, *fields, content = ([np.frombuffer(unpack(part), kind) for part in shard[name]] for name, kind in _FIELDS.items())
+    docs = np.concatenate([np.cumsum(part) for part in steps])
+    texts, starts, lefts, sizes = (np.concatenate(field).astype(np.int64) for field in fields)
+    piece, place = repeated_starts(docs, lefts, sizes, np.concatenate(content), length)
     doc, text, start = docs[piece], texts[piece], starts[piece] + place
     order = np.lexsort((start, text, doc))
     doc, text, start = doc[order], text[order], start[order]
@@ -189,7 +193,9 @@ def drop_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     A byte goes if a string of ``length`` bytes that covers it also begins in
     a document with a smaller id.  All strings are those of the input.
     """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(whole(F.col(text))).alias("text_hash"),
+    # Tells rows with equal ids apart.
+    hashed = F.xxhash64(whole(F.col(text))).bitwiseAND(F.lit(0xFFFFFFFF))
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), hashed.alias("text_hash"),
                        whole(F.col(text)).cast("binary").alias("content"))
     total = rows.agg(F.sum(F.octet_length("content"))).first()[0] or 0
     shards = max(1, math.ceil(total / SHARD_BYTES))
