@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A task forgets its encoded pieces when it knows more than this many.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 250_000
 #: Characters of text that a task splits at once.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 #: The letters, numbers and white space below U+0250, for the faster splitter of texts that have no other characters.
 _LETTER, _NUMBER, _SPACE = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
