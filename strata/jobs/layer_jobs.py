@@ -7,6 +7,8 @@ table store (replaced whole) and return the stored rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -254,10 +256,10 @@ def refresh_after_stop_job(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RU
         if name == stop_during:
             raise RefreshStopped(name)
 
-    store = _store(spark, data_dir)
+    store, name = _store(spark, data_dir), uuid.uuid4().hex[:8]
     try:
-        Refresh(spark, data_dir, store, run_ts=run_ts, resume=True, before_commit=stop).full()
+        Refresh(spark, data_dir, store, run_ts=run_ts, resume=True, before_commit=stop, run_name=name).full()
     except RefreshStopped:
         pass
-    run = Refresh(spark, data_dir, store, run_ts=run_ts, resume=True)
+    run = Refresh(spark, data_dir, store, run_ts=run_ts, resume=True, run_name=name)
     return run.report(run.full())

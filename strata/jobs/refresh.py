@@ -92,13 +92,14 @@ class Refresh:
     resume: bool = False
     on_commit: Callable[[str], None] | None = None
     before_commit: Callable[[str], None] | None = None
+    run_name: str = ""  # tells runs for the same time apart; a resumed run takes the stopped one's
     counts: dict = field(default_factory=dict)
     versions: dict = field(default_factory=dict)
     _parsed: DataFrame | None = field(default=None, repr=False)
 
     @property
     def key(self) -> str:
-        return run_key(self.run_ts, self.data_dir)
+        return run_key(self.run_ts, self.data_dir) + (f"-{self.run_name}" if self.run_name else "")
 
     def read(self, name: str) -> DataFrame:
         """This run's version of a table it has stored or resumed."""
@@ -187,7 +188,8 @@ class Refresh:
             self.read("silver_orders"), self.read("silver_customers")))
         names = ["gold_order_items_products", "gold_order_customers"]
         for extract, source in EXTRACTS:
-            rows = export_extract(self.store, extract, self.store.read(source))
+            rows = export_extract(
+                self.store, extract, self.read(source) if source in self.versions else self.store.read(source))
             self.counts["extract_" + extract] = rows
             names.append("extract_" + extract)
         return names

@@ -16,7 +16,7 @@ from strata.schemas import ITEM_FIELDS, ORDER_FIELDS
 from strata.sources.delimited import BLANK_LINE, headers, split_fields
 
 # A backslash that does not start a JSON escape (an escaped backslash is skipped as a pair).
-JSON_STRAY_BACKSLASH = r'(\\\\)|\\(?!["\\/bfnrtu])'
+JSON_STRAY_BACKSLASH = r'(\\\\)|\\(?!["\\/bfnrt]|u[0-9a-fA-F]{4})'
 # A line ending a value with no comma, followed by a line that starts a key.
 JSON_MISSING_COMMA = r'(?m)("|\d|true|false|null|\}|\])(\r?\n[ \t]*"[^"\r\n]*"[ \t]*:)'
 # A line whose string value opens and ends with a comma but never closes.

@@ -1,12 +1,12 @@
 """Stored tables: whole-table replacement with an atomic switch to the new version.
 
 Each write of a table goes to a fresh version folder under the store's root.
-Only after Spark's job commit has finished is a row appended to the store's
+Only after Spark's job commit has finished is a row written to the table's
 commit log, naming the version, its row count, schema and partition columns.
 Readers always open the latest committed version, so a write that stops
 part-way is never visible, and a replaced table keeps no rows of the old one.
-The commit log is itself an append-only Parquet table; each append is one
-small file, committed by Spark like any other write.
+Each commit is a small Parquet file in a folder of its own, so that any number
+of writers can commit at once, and a reader opens only its table's commits.
 """
 
 from __future__ import annotations
@@ -65,21 +65,22 @@ class TableStore:
         self.spark = spark
         self.root = (root or default_root(spark)).rstrip("/")
 
-    @property
-    def commit_path(self) -> str:
-        return f"{self.root}/_commits"
+    def commit_path(self, table_name: str | None = None) -> str:
+        return f"{self.root}/_commits" + (f"/{table_name}" if table_name else "")
 
-    def _commits(self) -> list:
+    def _commits(self, table_name: str | None) -> list:
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
-            return log.collect()
-        except AnalysisException:
+            return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(
+                self.commit_path(table_name)).collect()
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
 
     def commits(self, table_name: str | None = None, run_key: str | None = None) -> list[TableVersion]:
         """Committed versions, oldest first, optionally for one table or run."""
         out = []
-        for r in sorted(self._commits(), key=lambda r: (r["committed_at"], r["version"])):
+        for r in sorted(self._commits(table_name), key=lambda r: (r["committed_at"], r["version"])):
             if table_name is not None and r["table_name"] != table_name:
                 continue
             if run_key is not None and r["run_key"] != run_key:
@@ -132,7 +133,8 @@ class TableStore:
     def _append_commit(self, v: TableVersion) -> None:
         row = (v.table_name, v.version, v.path, v.run_key, v.rows, ",".join(v.partition_by),
                v.schema.json(), v.format, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), v.note)
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commit_path)
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.parquet(
+            f"{self.commit_path(v.table_name)}/{uuid.uuid4()}")
 
     def append(self, table_name: str, df: DataFrame, batch: str, note: str | None = None) -> TableVersion:
         """Add one batch of rows to an append-only table; rewriting the same batch replaces it.
@@ -149,11 +151,9 @@ class TableStore:
         self._append_commit(committed)
         return committed
 
-    def read_appended(self, table_name: str, schema: T.StructType | None = None) -> DataFrame:
-        """All committed batches of an append-only table (each batch once, its latest commit)."""
-        latest = {}
-        for v in self.commits(table_name):
-            latest[v.version] = v
+    def read_appended(self, table_name: str, schema: T.StructType | None = None, without: str | None = None) -> DataFrame:
+        """All committed batches of an append-only table (each batch once, its latest commit) but ``without``."""
+        latest = {v.version: v for v in self.commits(table_name) if v.version != f"batch={without}"}
         if not latest:
             if schema is None:
                 raise LookupError(f"table {table_name} has no committed batch under {self.root}")

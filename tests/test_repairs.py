@@ -38,3 +38,8 @@ def test_delimiter_repairs(spark):
     out = {r["line_no"]: (r["status"], r["repaired_line"]) for r in repair_delimiters(lines).collect()}
     assert out == {2: ("repaired", "7¢tea¢400g"), 3: ("repaired", "7¢tea¢400g"), 5: ("ambiguous", None),
                    6: ("too_many", None)}
+
+
+def test_backslash_before_a_false_unicode_escape_is_deleted(spark):
+    rows = spark.createDataFrame([(r'{"a": "C:\users \u00e9"}',)], "t string")
+    assert rows.select(repair_json(F.col("t"))[0]).first()[0] == r'{"a": "C:users \u00e9"}'

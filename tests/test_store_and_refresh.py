@@ -1,5 +1,7 @@
 """Stored tables: text partitions survive, replacement is whole, stopped writes stay invisible, refresh resumes."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +64,19 @@ def test_refresh_resumed_after_stop_equals_uninterrupted(spark, scratch):
         a = clean.store.read(name).select(F.to_json(F.struct("*")).alias("j"))
         b = store.read(name).select(F.to_json(F.struct("*")).alias("j"))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_parallel_writers_all_commit(spark, scratch):
+    store = TableStore(spark, scratch + "/parallel")
+    with ThreadPoolExecutor(8) as pool:
+        written = list(pool.map(lambda i: store.write(f"t{i % 3}", spark.range(i)), range(24)))
+    assert len(store.commits()) == 24
+    assert {v.version for i in range(3) for v in store.commits(f"t{i}")} == {v.version for v in written}
+
+
+def test_stopped_refresh_ignores_tables_of_other_runs(spark, scratch):
+    store = TableStore(spark, scratch + "/runs")
+    first = Refresh(spark, "", store, run_ts="2025-01-01 08:00:00")
+    first.table("t", lambda: spark.range(1))
+    other = Refresh(spark, "", store, run_ts="2025-01-01 08:00:00", resume=True, run_name="other")
+    assert other.table("t", lambda: spark.range(2)).count() == 2
