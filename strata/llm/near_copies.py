@@ -134,8 +134,10 @@ def _block_pairs(texts: DataFrame) -> DataFrame:
     blocks = materialize(entries.join(buckets, "bucket").groupBy(
         "bucket", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")).agg(
         F.sort_array(F.collect_list("node")).alias("nodes")))
-    alone = blocks.where("blocks = 1").select("nodes")
     many = blocks.where("blocks > 1")
+    # A few very long documents may all fall into one of their bucket's blocks.
+    lone = many.groupBy("bucket").agg(F.count(F.lit(1)).alias("filled"), F.any_value("nodes").alias("nodes")).where("filled = 1")
+    alone = blocks.where("blocks = 1").select("nodes").union(lone.select("nodes"))
     other = many.select("bucket", F.col("block").alias("next"), F.col("nodes").alias("more"))
     together = many.join(other, "bucket").where("next > block").select(
         F.sort_array(F.concat("nodes", "more")).alias("nodes"))

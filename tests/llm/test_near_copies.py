@@ -53,6 +53,13 @@ def test_large_bucket_is_compared_in_blocks(spark, monkeypatch):
     assert sorted(tuple(r)[:3] for r in found) == components(rows)
 
 
+def test_two_long_copies_are_compared_wherever_their_blocks_fall(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 100)
+    rows = [(2 * i + k, " ".join([*(f"w{i}.{n}" for n in range(60)), f"x{k}"])) for i in range(40) for k in range(2)]
+    found = near_copies.near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(tuple(r)[:3] for r in found) == components(rows)
+
+
 def test_odd_rows(spark):
     rows = [(5, "a b c"), (3, "A  b\nC"), (4, "a b c d"), (7, None), (8, ""), (9, " \n"), (2, "a b c"), (2, "a b c"),
             (1, "word " * 20000), (6, "word " * 30000)]
