@@ -19,7 +19,7 @@ def tables(folder):
     return con
 
 
-@pytest.mark.parametrize("name", ["exact_copies", "shared_lines", "repeated_spans"])
+@pytest.mark.parametrize("name", ["exact_copies", "shared_lines"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, name, folder):
     if not os.path.isdir(data_dir(folder)):
