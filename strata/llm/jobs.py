@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (byte_bpe, exact_dedup, line_dedup, near_copies, quality, repeated_bytes, sentence_spans,
-                        similar_vectors, source_mix, toxicity)
+from strata.llm import (benchmark_overlap, byte_bpe, exact_dedup, line_dedup, near_copies, quality, repeated_bytes, sentence_spans,
+                        similar_vectors, source_mix, token_alignment, toxicity)
 from strata.sources.tables import read_input
 
 
@@ -75,3 +75,20 @@ def repeated_bytes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each document loses because an earlier one has them too, and a digest of what is left."""
     kept = repeated_bytes.drop_repeated_bytes(read_input(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items, and a digest of the items' ids."""
+    found = benchmark_overlap.benchmark_overlap(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.col("items").cast("array<string>"))
+    n_hit = F.size("hits").cast("long")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, weighed by how often they do so in all documents."""
+    aligned = token_alignment.align_texts(read_input(spark, data_dir, "documents"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    weighed = token_alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

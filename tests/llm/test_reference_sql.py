@@ -15,11 +15,12 @@ SQL = {f.name[:-4]: f.read_text(encoding="utf-8") for f in resources.files("stra
 
 def tables(folder):
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{folder}/documents.parquet')")
+    for name in ("documents", "benchmark"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
 
-@pytest.mark.parametrize("name", ["exact_copies", "shared_lines"])
+@pytest.mark.parametrize("name", ["exact_copies", "shared_lines", "benchmark_overlap"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, name, folder):
     if not os.path.isdir(data_dir(folder)):
