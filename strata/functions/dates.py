@@ -41,7 +41,7 @@ def is_valid_timestamp(c) -> Column:
 def valid_date(c) -> Column:
     """The calendar date named by exact ``yyyy-MM-dd`` text, else null."""
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, F.lit(DATE_FORMAT)))
+    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, DATE_FORMAT))
 
 
 def valid_month(c) -> Column:

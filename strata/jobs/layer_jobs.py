@@ -19,6 +19,7 @@ from strata.operators import nested, relational
 from strata.operators.metadata import add_date_partitions
 from strata.plans import layers
 from strata.schemas import CUSTOMER_ATTRIBUTE_CODES, CUSTOMER_FIELDS, ORDER_FIELDS, PARTITION_COLUMNS
+from strata.sinks.catalogue import data_dictionary, publish
 from strata.sinks.csv_export import export_csv, read_csv_export
 from strata.sinks.tables import TableStore, write_partitioned_table
 from strata.sources import delimited, json_records, yaml_records
@@ -152,6 +153,16 @@ def infer_product_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.infer_column_types(Inputs(spark, data_dir)("product_lines"), "¢")
 
 
+def typed_catalogue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue with every column in the type that its own values allow."""
+    return delimited.read_typed(Inputs(spark, data_dir)("product_lines"), "¢")
+
+
+def flatten_open_records_job(spark: SparkSession, data_dir: str, field: str = "addresses") -> DataFrame:
+    """One row per element of a list in the customer documents, one column per key found in the data."""
+    return json_records.read_open_records(Inputs(spark, data_dir)("customer_json"), field)
+
+
 def _bronze_with_rejects(spark, data_dir, name, bronze: DataFrame, rejects: DataFrame, run_ts) -> DataFrame:
     store = _store(spark, data_dir)
     key = run_key(run_ts)
@@ -238,6 +249,24 @@ def silver_to_gold_job(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS
     return run.report(run.silver_to_gold())
 
 
+#: Published name of each silver and gold table.
+PUBLISHED = {
+    "order": "silver_orders", "order_items": "silver_order_items", "clientes": "silver_customers",
+    "produtos": "silver_products", "order_items_products": "gold_order_items_products",
+    "order_clientes": "gold_order_customers",
+}
+
+
+def publish_tables_job(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS, schema: str = "context_layer") -> DataFrame:
+    """Build the silver and gold tables, give them names for SQL, and return their data dictionary."""
+    run = _run(spark, data_dir, run_ts)
+    run.bronze_to_silver(with_landing=False)
+    run.gold_tables()
+    for name, table in PUBLISHED.items():
+        publish(spark, run.versions[table], schema, name)
+    return data_dictionary(spark, schema, PUBLISHED)
+
+
 def full_refresh_job(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     run = _run(spark, data_dir, run_ts)
     return run.report(run.full())

@@ -181,16 +181,19 @@ class Refresh:
 
     # ------------------------------------------------------------ stage 3
 
-    def silver_to_gold(self) -> list[str]:
+    def gold_tables(self) -> list[str]:
         self.table("gold_order_items_products", lambda: layers.gold_order_items_products(
             self.read("silver_order_items"), self.read("silver_products")))
         self.table("gold_order_customers", lambda: layers.gold_order_customers(
             self.read("silver_orders"), self.read("silver_customers")))
-        names = ["gold_order_items_products", "gold_order_customers"]
+        return ["gold_order_items_products", "gold_order_customers"]
+
+    def silver_to_gold(self) -> list[str]:
+        names = self.gold_tables()
         for extract, source in EXTRACTS:
-            rows = export_extract(
-                self.store, extract, self.read(source) if source in self.versions else self.store.read(source))
-            self.counts["extract_" + extract] = rows
+            version = self.versions.get(source) or self.store.current(source)
+            export_csv(self.store.read_version(version), extract_path(self.store, extract))
+            self.counts["extract_" + extract] = version.rows
             names.append("extract_" + extract)
         return names
 
@@ -217,13 +220,6 @@ def extract_path(store: TableStore, extract: str) -> str:
     return f"{store.root}/exports/{extract}"
 
 
-def export_extract(store: TableStore, extract: str, table: DataFrame) -> int:
-    """Write one reporting extract from a stored table; return its data line count."""
-    path = extract_path(store, extract)
-    export_csv(table, path)
-    return read_csv_export(store.spark, path, table.schema).count()
-
-
 def extract_summary(spark: SparkSession, store: TableStore, extracts=EXTRACTS) -> DataFrame:
     """Per extract folder: data lines written and the header's field count, read from the files."""
     rows = []

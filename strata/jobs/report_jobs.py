@@ -14,12 +14,13 @@ from strata.jobs.refresh import DEFAULT_RUN_TS, Inputs
 from strata.plans import layers, metrics, quality
 
 
-def _orders(spark, data_dir) -> DataFrame:
-    return layers.silver_orders(Inputs(spark, data_dir)("order_feed"))
+def _orders(spark, data_dir, items: bool = False) -> DataFrame:
+    """The newest orders; ``items`` for reports that read their lines."""
+    return layers.silver_orders(Inputs(spark, data_dir)("order_feed"), items)
 
 
 def _matched(spark, data_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    lines = metrics.order_lines(_orders(spark, data_dir))
+    lines = metrics.order_lines(_orders(spark, data_dir, items=True))
     return metrics.matched_lines(lines, _silver_products(spark, data_dir, run_ts))
 
 
@@ -52,7 +53,7 @@ def top_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_value_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.order_value_reconciliation(_orders(spark, data_dir))
+    return metrics.order_value_reconciliation(_orders(spark, data_dir, items=True))
 
 
 def cancellation_rate_by_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def delivery_time_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.price_history(metrics.order_lines(_orders(spark, data_dir)))
+    return metrics.price_history(metrics.order_lines(_orders(spark, data_dir, items=True)))
 
 
 def basket_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def approx_order_value_quantiles_job(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_heavy_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.approx_heavy_products(layers.silver_order_items(_orders(spark, data_dir)))
+    return metrics.approx_heavy_products(layers.silver_order_items(_orders(spark, data_dir, items=True)))
 
 
 def sample_orders_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def sample_orders_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame
 # ---------------------------------------------------------------- quality
 
 def orphan_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    items = layers.silver_order_items(_orders(spark, data_dir))
+    items = layers.silver_order_items(_orders(spark, data_dir, items=True))
     return quality.orphan_order_lines(items, _silver_products(spark, data_dir))
 
 
@@ -140,11 +141,11 @@ def email_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_numeric_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.coerce_numeric(layers.silver_order_items(_orders(spark, data_dir)))
+    return quality.coerce_numeric(layers.silver_order_items(_orders(spark, data_dir, items=True)))
 
 
 def clean_identifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.clean_identifier(layers.silver_order_items(_orders(spark, data_dir)))
+    return quality.clean_identifier(layers.silver_order_items(_orders(spark, data_dir, items=True)))
 
 
 def invalid_date_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,4 +191,4 @@ def catalogue_price_changes_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def order_cycle_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours from creation to last update of canceled and completed orders, per region and month."""
-    return metrics.order_cycle_times(_orders(spark, data_dir))
+    return metrics.order_cycle_times(layers.latest_orders(Inputs(spark, data_dir)("order_feed"), items=False))

@@ -74,16 +74,9 @@ def distinct_attribute_codes(df: DataFrame, column: str, code_field: str = "attr
               .where(F.col("code").isNotNull()).distinct())
 
 
-def discover_codes(df: DataFrame, column: str, limit: int = 1000) -> list[str]:
-    """Sorted distinct codes, for callers that need them as column names.
-
-    This runs a job whose result is one small row per code; it refuses to
-    make more than ``limit`` columns rather than silently truncating.
-    """
-    rows = distinct_attribute_codes(df, column).orderBy("code").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct codes in {column}; declare the codes instead")
-    return [r["code"] for r in rows]
+def discover_codes(df: DataFrame, column: str) -> list[str]:
+    """Sorted distinct codes, for callers that need them as column names: one small row per code."""
+    return [r["code"] for r in distinct_attribute_codes(df, column).orderBy("code").collect()]
 
 
 def distinct_map_keys(df: DataFrame, key: str, column: str, code_field: str = "attribute_code") -> DataFrame:

@@ -27,13 +27,15 @@ def row_tiebreak(df: DataFrame, exclude: Iterable[str] = ()) -> Column:
 
 
 def dedupe_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                  drop_null_keys: bool = False, tiebreak: Sequence[str] | None = None) -> DataFrame:
+                  drop_null_keys: bool = False, tiebreak: Sequence[str] | None = None,
+                  then: Sequence[str] = ()) -> DataFrame:
     """Keep one row per key: the first by ``order`` columns, all descending, nulls last.
 
     Ties left by the order columns are broken by a hash of the whole row (or
     of the ``tiebreak`` columns), so exact copies collapse to one and the
     choice does not depend on input order or partitioning.  Naming narrow
-    ``tiebreak`` columns lets a scan skip wide columns the caller never uses.  Filtering on row number 1 lets Spark plan a group limit
+    ``tiebreak`` columns lets a scan skip wide columns the caller never uses;
+    ``then`` names those that settle what is still tied.  Filtering on row number 1 lets Spark plan a group limit
     that keeps only each partition's local winners before the shuffle.
     """
     keys = list(keys)
@@ -44,7 +46,7 @@ def dedupe_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
         df = df.where(cond)
     tiebreak = row_tiebreak(df) if tiebreak is None else F.xxhash64(*[F.col(c) for c in tiebreak])
     window = Window.partitionBy(*keys).orderBy(*[_order_column((c, "desc")) for c in order],
-                                               tiebreak.desc())
+                                               tiebreak.desc(), *[F.xxhash64(c).desc() for c in then])
     return df.withColumn("_rn", F.row_number().over(window)).where(F.col("_rn") == 1).drop("_rn")
 
 

@@ -21,8 +21,8 @@ from strata.sources.delimited import read_delimited
 from strata.sources.json_records import read_json_records
 from strata.sources.yaml_records import read_yaml_records
 
-# Versions still tied on load time and update text are told apart by their scalar fields, so reports
-# that never read the (wide) items array do not have to scan it.
+# Versions still tied on load time and update text are told apart by their scalar fields, and only then by
+# their items, so reports that never read the (wide) items array do not have to scan it.
 ORDER_TIEBREAK = tuple(f for f in ORDER_FIELDS if f != "items")
 CUSTOMER_SCALARS = ("id", "created_at", "dob", "email", "firstname", "gender", "lastname", "taxvat", "updated_at")
 ADDRESS_COLUMNS = ("default_billing", "region_code", "country", "default_shipping")
@@ -62,16 +62,19 @@ def bronze_products(product_lines: DataFrame, run_ts, sep: str = "¢") -> DataFr
 
 # ---------------------------------------------------------------- silver
 
-def latest_orders(order_history: DataFrame) -> DataFrame:
-    """Newest loaded version per order id (greatest ``datalog``, then ``date_update`` text), with ``datalog``."""
+def latest_orders(order_history: DataFrame, items: bool = True) -> DataFrame:
+    """Newest loaded version per order id (greatest ``datalog``, then ``date_update`` text), with ``datalog``.
+
+    Without ``items`` versions that differ in nothing else stay tied: for callers that don't read the column.
+    """
     rows = order_history.select(*ORDER_FIELDS, "datalog")
     return dedupe_latest(rows, ["code_order_id"], ["datalog", "date_update"], drop_null_keys=True,
-                         tiebreak=ORDER_TIEBREAK)
+                         tiebreak=ORDER_TIEBREAK, then=("items",) if items else ())
 
 
-def silver_orders(order_history: DataFrame) -> DataFrame:
+def silver_orders(order_history: DataFrame, items: bool = True) -> DataFrame:
     """One row per order: its newest version, partitioned by that version's load date."""
-    return latest_orders(order_history).transform(add_date_partitions, "datalog").drop("datalog")
+    return latest_orders(order_history, items).transform(add_date_partitions, "datalog").drop("datalog")
 
 
 def silver_order_items(orders: DataFrame) -> DataFrame:

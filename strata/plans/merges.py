@@ -25,7 +25,7 @@ def upsert_orders(state: DataFrame, landed: DataFrame) -> DataFrame:
     cols = [*ORDER_FIELDS, "datalog", "from_landing"]
     rows = state.select(*cols).unionByName(landed.select(*cols))
     return dedupe_latest(rows, ["code_order_id"], ["datalog", "date_update"], drop_null_keys=True,
-                         tiebreak=ORDER_TIEBREAK)
+                         tiebreak=ORDER_TIEBREAK, then=("items",))
 
 
 def upsert_customers(state: DataFrame, landed: DataFrame) -> DataFrame:

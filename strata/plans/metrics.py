@@ -267,7 +267,7 @@ def price_history(lines: DataFrame) -> DataFrame:
     The last price is the one on the line whose order was created last, ties by
     the greater order key, then the greater line position.  It is found in two
     hash aggregations: the latest creation time per group, then, among the lines
-    at that time, the greatest (order key, position) packed into one long.
+    at that time, the greatest (order key, position) packed into one decimal.
     """
     priced = lines.select(read_integer("product_id").alias("product_id"), _qty("base_price").alias("price"),
                           F.unix_micros(valid_timestamp("date_create")).alias("_t"), "code_order_id", "item_pos",
@@ -277,8 +277,8 @@ def price_history(lines: DataFrame) -> DataFrame:
     stats = priced.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("lines"), F.min("price").alias("min_price"), F.max("price").alias("max_price"),
         F.max("_t").alias("_t_last"))
-    # Line positions stay below 2^20, so the packed key orders by order key first, then position.
-    packed = F.col("code_order_id") * F.lit(1 << 20) + F.col("item_pos")
+    # Positions are ints, so the packed key orders by order key first, then position.
+    packed = F.col("code_order_id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("item_pos")
     last = priced.join(stats.select(*keys, "_t_last"), keys).where(F.col("_t") == F.col("_t_last")).groupBy(
         *keys).agg(F.max_by("price", packed).alias("last_price"))
     return stats.join(last, keys).select(*keys, "lines", "min_price", "max_price", "last_price")
@@ -353,12 +353,13 @@ def catalogue_price_changes(catalogue_rows: DataFrame) -> DataFrame:
 def order_cycle_times(orders: DataFrame) -> DataFrame:
     """Per delivery region, creation month and final status (canceled or complete): hours to the last update.
 
-    Orders need valid creation and update times with the update not before
-    creation.  The median is the lower median, found from per-value counts so
+    ``orders`` carry their load time.  They need valid creation and update
+    times, with the update neither before creation nor after the load, as a
+    date far in the future says nothing.  The median is the lower median, found from per-value counts so
     a large region never lands in one task.
     """
     status = status_key("status")
-    timed = orders.where(status.isin("canceled", "complete")).select(
+    timed = orders.where(status.isin("canceled", "complete") & (valid_timestamp("date_update") <= F.col("datalog"))).select(
         region_key("region_delivery").alias("region_delivery"), valid_month("date_create").alias("order_month"),
         status.alias("status"),
         ((F.unix_micros(valid_timestamp("date_update")) - F.unix_micros(valid_timestamp("date_create"))) / 3.6e9)

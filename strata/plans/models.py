@@ -51,7 +51,7 @@ def _nearest(centres: list[list[float]]):
     return best
 
 
-def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 200) -> DataFrame:
+def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 1000) -> DataFrame:
     """``(code_customer_id, segment)`` at a fixed point of Lloyd's iteration.
 
     Spark ML's k-means|| picks the starting centres; rounds of "assign to the
@@ -85,6 +85,8 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds:
         assigned = moved
         if changed == 0 and len(means) == k:
             break
+    else:
+        raise RuntimeError(f"customers still change segment after {max_rounds} rounds")
     return assigned.select("code_customer_id", F.col("segment").cast("int").alias("segment"))
 
 

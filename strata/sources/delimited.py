@@ -67,26 +67,25 @@ def delimited_rejects(lines: DataFrame, sep: str = "¢") -> DataFrame:
                            F.lit("field_count").alias("reason"))
 
 
-def infer_column_types(lines: DataFrame, sep: str = "¢") -> DataFrame:
+def infer_column_types(lines: DataFrame, sep: str = "¢", decimal_marks: str = ".") -> DataFrame:
     """A type per header column from all accepted values, as delimited loading infers it.
 
     'int' if every non-empty value is an integer numeral within 32 bits, else
-    'bigint' within 64 bits, else 'double' for decimal numerals with '.',
-    else 'string'; a column with no values is 'string'.  Surrounding spaces
-    make a value text.
+    'bigint' within 64 bits, else 'double' for decimal numerals with one of
+    ``decimal_marks``, else 'string'; a column with no values is 'string'.
+    Surrounding spaces make a value text.
     """
     accepted = split_lines(lines, sep).where(F.col("field_count_ok"))
     cells = accepted.select(F.posexplode(F.arrays_zip(F.col("header").alias("name"), F.col("fields").alias("value")))
                             .alias("_pos", "cell")).select(
         (F.col("_pos") + 1).cast("int").alias("position"), F.col("cell.name").alias("column_name"),
         F.col("cell.value").alias("value")).where(F.col("value") != "")
-    is_int = F.col("value").rlike(r"^[+-]?\d+$")
-    as_long = F.col("value").try_cast("bigint")
+    as_long = F.when(F.col("value").rlike(r"^[+-]?[0-9]+$"), F.col("value").try_cast("bigint"))
     agg = cells.groupBy("position", "column_name").agg(
         F.count(F.lit(1)).alias("values"),
-        F.bool_and(is_int & as_long.between(-(2 ** 31), 2 ** 31 - 1)).alias("all_int"),
-        F.bool_and(is_int & as_long.isNotNull()).alias("all_bigint"),
-        F.bool_and(F.col("value").rlike(r"^[+-]?\d+(\.\d+)?$")).alias("all_double"),
+        F.bool_and(F.coalesce(as_long.between(-(2 ** 31), 2 ** 31 - 1), F.lit(False))).alias("all_int"),
+        F.bool_and(as_long.isNotNull()).alias("all_bigint"),
+        F.bool_and(F.col("value").rlike(rf"^[+-]?[0-9]+([{re.escape(decimal_marks)}][0-9]+)?$")).alias("all_double"),
     )
     names = headers(lines, sep).select(F.posexplode("header").alias("_pos", "column_name")).select(
         (F.col("_pos") + 1).cast("int").alias("position"), "column_name").distinct()
@@ -95,3 +94,35 @@ def infer_column_types(lines: DataFrame, sep: str = "¢") -> DataFrame:
              .when(F.col("all_double"), "double").otherwise("string"))
     return typed.select("position", "column_name", kind.alias("inferred_type"),
                         F.coalesce(F.col("values"), F.lit(0)).cast("bigint").alias("values"))
+
+
+_WIDENING = ("int", "bigint", "double", "string")
+
+
+def header_types(lines: DataFrame, sep: str = "¢", decimal_marks: str = ".,") -> dict[str, str]:
+    """The type of each header column over all files, in header order: wide enough for every file's values."""
+    # One row per column and place in a header.
+    found = infer_column_types(lines, sep, decimal_marks).orderBy("position", "column_name").collect()
+    types: dict[str, str] = {}
+    for row in found:
+        known = types.setdefault(row["column_name"], row["inferred_type"] if row["values"] else "")
+        if row["values"]:
+            types[row["column_name"]] = max(known or "int", row["inferred_type"], key=_WIDENING.index)
+    return {name: kind or "string" for name, kind in types.items()}
+
+
+def read_typed(lines: DataFrame, sep: str = "¢") -> DataFrame:
+    """Accepted lines with every header column in the type that all of its values allow.
+
+    A decimal numeral may have a comma for its mark.  An empty field is null;
+    no other value becomes null, as one that doesn't fit makes its column
+    wider for all files.  Text stays as written.
+    """
+    accepted = split_lines(lines, sep).where(F.col("field_count_ok"))
+    columns = []
+    for name, kind in header_types(lines, sep).items():
+        value = _field(name)
+        if kind == "double":
+            value = F.translate(value, ",", ".")
+        columns.append(value.cast(kind).alias(name))
+    return accepted.select("file_name", "line_no", *columns)

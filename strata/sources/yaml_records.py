@@ -83,22 +83,22 @@ def parse_yaml_batches(batches, root_key: str):
             out["detail"].append(detail)
 
         def nested_fields(rec):
-            """Names of fields holding a list or mapping, items' element fields as ``items.<name>``."""
+            """Names of fields holding a list or mapping, items' element fields as ``items.<place>.<name>``."""
             if not isinstance(rec, dict):
                 return []
             found = [k for k, v in rec.items() if isinstance(v, (list, dict)) and k != "items"]
             if "items" in rec and rec["items"] is not None and not isinstance(rec["items"], list):
                 found.append("items")
-            for element in rec.get("items") or [] if isinstance(rec.get("items"), list) else []:
+            for at, element in enumerate(rec.get("items") or [] if isinstance(rec.get("items"), list) else []):
                 if isinstance(element, dict):
-                    found += ["items." + k for k, v in element.items() if isinstance(v, (list, dict))]
+                    found += [f"items.{at}.{k}" for k, v in element.items() if isinstance(v, (list, dict))]
             return ",".join(sorted(set(str(k) for k in found)))
 
         for name, text in zip(pdf["file_name"], pdf["content"]):
             try:
                 doc, repeated = load(text if text is not None else "")
             except yaml.YAMLError as exc:
-                emit(name, None, text, "syntax", str(exc).splitlines()[0][:500])
+                emit(name, None, text, "syntax", str(exc).splitlines()[0])
                 continue
             if not isinstance(doc, dict) or root_key not in doc:
                 emit(name, None, text, "root_key", None)
@@ -126,9 +126,11 @@ def parse_yaml_files(files: DataFrame, root_key: str = "orders", parallelism: in
 
     Accepted files give one row per record with its JSON text; a rejected file
     gives one row with the reason and its raw text in ``record``.  Files are spread over tasks by name first,
-    because a Parquet slice can hold many large files in one row group.
+    because a Parquet slice can hold many large files in one row group: to as
+    many as a shuffle has, or as there are cores if those are more.
     """
-    n = parallelism or files.sparkSession.sparkContext.defaultParallelism
+    session = files.sparkSession
+    n = parallelism or max(session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
     spread = files.select("file_name", "content").repartition(n, "file_name")
     return spread.mapInPandas(lambda it: parse_yaml_batches(it, root_key), PARSED_SCHEMA)
 
@@ -168,8 +170,8 @@ def conform_records(parsed: DataFrame, schema: T.StructType = ORDER_SCHEMA, with
         raw = F.col("_m")[f.name]
         is_nested = F.array_contains(F.col("_nested"), f.name)
         if f.name == "items":
-            value = F.when(~is_nested, F.transform(elements, lambda e: F.struct(*[
-                F.when(~F.array_contains(F.col("_nested"), F.lit("items." + k)), e[k]).alias(k)
+            value = F.when(~is_nested, F.transform(elements, lambda e, at: F.struct(*[
+                F.when(~F.array_contains(F.col("_nested"), F.concat(F.lit("items."), at, F.lit("." + k))), e[k]).alias(k)
                 for k in ITEM_FIELDS])))
         else:
             value = F.when(~is_nested, _typed(f.dataType, raw))
@@ -183,7 +185,8 @@ def conform_records(parsed: DataFrame, schema: T.StructType = ORDER_SCHEMA, with
     extra_items = F.transform(F.filter(item_keys, lambda k: ~k.isin(*ITEM_FIELDS)),
                               lambda k: F.concat(F.lit("items."), k))
     extra = F.array_sort(F.array_distinct(F.concat(extra_top, extra_items)))
-    item_bad = F.filter(F.col("_nested"), lambda k: k.startswith("items.") & F.substring(k, 7, 1000).isin(*ITEM_FIELDS))
+    unfitting = F.transform("_nested", lambda k: F.regexp_replace(k, r"^items\.\d+\.", "items."))
+    item_bad = F.filter(unfitting, lambda k: k.isin(*["items." + name for name in ITEM_FIELDS]))
     bad = F.array_sort(F.array_distinct(F.concat(F.filter(F.array(*mistyped), lambda x: x.isNotNull()), item_bad)))
     return staged.select(
         "file_name", "position", *cols,

@@ -9,9 +9,9 @@ import os
 
 import duckdb
 
-from strata.jobs import layer_jobs, maintenance_jobs, model_jobs, report_jobs, stream_jobs
+from strata.jobs import layer_jobs, maintenance_jobs, model_jobs, outlook_jobs, report_jobs, stream_jobs
 
-JOB_MODULES = (layer_jobs, report_jobs, maintenance_jobs, stream_jobs, model_jobs)
+JOB_MODULES = (layer_jobs, report_jobs, maintenance_jobs, stream_jobs, model_jobs, outlook_jobs)
 
 
 def job_for(name: str):

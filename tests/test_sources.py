@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from strata.sources.delimited import delimited_rejects, infer_column_types, read_delimited
-from strata.sources.json_records import json_rejects, read_json_records
+from strata.sources.delimited import delimited_rejects, infer_column_types, read_delimited, read_typed
+from strata.sources.json_records import json_rejects, read_json_records, read_open_records
 from strata.sources.yaml_records import conform_records, parse_yaml_files, read_yaml_records, yaml_rejects
 
 GOOD_YAML = """orders:
@@ -115,3 +115,61 @@ def test_infer_types(spark):
     assert types["code_product_id"] == ("string", 3)
     assert types["list_price"] == ("string", 2)
     assert types["brand"] == ("string", 2)
+
+
+def test_documents_load_or_are_rejected_by_one_rule(spark):
+    docs = {"good": '﻿{"customers": [{"id": 1}]}\r\n', "trailing": '{"customers": [{"id": 1}]} x', "two": '{"customers": []},{}',
+            "quotes": "{'customers': []}", "empty": "", "list": "[1]", "open": '{"customers": [{"id": 1}', "other": '{"a": 1}',
+            "null": '{"customers": null}', "mixed": '{"customers": [{"id": 2}, 7, null]}'}
+    files = spark.createDataFrame(list(docs.items()), "file_name string, content string")
+    rejected = {r["file_name"]: r["reason"] for r in json_rejects(files).collect()}
+    assert rejected == {"trailing": "syntax", "two": "syntax", "quotes": "syntax", "empty": "syntax", "open": "syntax",
+                        "list": "root_key", "other": "root_key"}
+    rows = sorted((r["file_name"], r["position"], r["id"]) for r in read_json_records(files).collect())
+    assert rows == [("good", 1, 1), ("mixed", 1, 2), ("mixed", 2, None), ("mixed", 3, None)]
+
+
+def test_values_of_the_wrong_json_type_are_null(spark):
+    text = ('{"customers": [{"id": "5", "email": 5, "firstname": "5", "gender": 1, "lastname": {"a": 1}, "addresses": '
+            '[{"country": 7, "region_code": "SP", "default_billing": "true", "default_shipping": true}, null], '
+            '"extension_attributes": {"customer_child": ["x", 3]}, "custom_attributes": []}]}')
+    row = read_json_records(spark.createDataFrame([("f", text)], "file_name string, content string")).first()
+    assert (row["id"], row["email"], row["firstname"], row["gender"], row["lastname"]) == (None, None, "5", 1, None)
+    assert [a and tuple(a) for a in row["addresses"]] == [("SP", None, True, None), None]
+    assert tuple(row["extension_attributes"]) == (None, ["x", None]) and row["custom_attributes"] == []
+
+
+def test_unfitting_item_value_leaves_other_items_alone(spark):
+    text = "orders:\n- items:\n  - {item_id: 1, product_id: [7]}\n  - {item_id: {a: 2}, product_id: 8}\n"
+    parsed = parse_yaml_files(spark.createDataFrame([("f", text)], "file_name string, content string"))
+    row = conform_records(parsed, with_report=True).first()
+    assert [(i["item_id"], i["product_id"]) for i in row["items"]] == [("1", None), (None, "8")]
+    assert row["mistyped_fields"] == "items.item_id,items.product_id"
+
+
+def _catalogue(spark, **files):
+    rows = [(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)]
+    return spark.createDataFrame(rows, "file_name string, line_no int, line string")
+
+
+def test_every_column_gets_a_type_that_loses_no_value(spark):
+    lines = _catalogue(spark, a=["n¢big¢huge¢price¢mixed¢text¢none", "1¢2147483648¢12345678901234567890¢12,50¢1¢ 7¢", "¢1¢2¢+3¢x¢07¢", ""],
+                       b=["price¢n", "0.5¢-2", "1¢2¢3"])
+    rows = read_typed(lines).orderBy("file_name", "line_no")
+    assert dict(rows.dtypes) == {"file_name": "string", "line_no": "int", "n": "int", "big": "bigint", "huge": "double", "price": "double",
+                                 "mixed": "string", "text": "string", "none": "string"}
+    assert [tuple(r) for r in rows.select("n", "big", "huge", "price", "mixed", "text", "none").collect()] == [
+        (1, 2147483648, 12345678901234567890.0, 12.5, "1", " 7", None), (None, 1, 2.0, 3.0, "x", "07", None),
+        (-2, None, None, 0.5, None, None, None)]
+    kinds = {r["column_name"]: r["inferred_type"] for r in infer_column_types(lines).where("position < 5").collect()}
+    assert kinds["huge"] == "double" and kinds["big"] == "bigint"
+
+
+def test_open_records_become_columns(spark):
+    text = ('{"customers": [{"id": 1, "more": [{"k": 1.50, "id": "é 2", "nested": {"x": [1e5, "7"]}}, null, 5, {"flag": true, "k": null}]},'
+            ' {"id": "2", "more": []}, {"id": 3}, {"id": 4, "more": [{"a b": "say \\"9\\", 10"}]}, {"more": "text"}]}')
+    rows = read_open_records(spark.createDataFrame([("f", text)], "file_name string, content string"), "more")
+    assert rows.columns == ["file_name", "customer_pos", "id", "position", "a b", "flag", "more_id", "k", "nested"]
+    assert sorted(tuple(r)[1:] for r in rows.collect()) == [
+        (1, 1, 1, None, None, "é 2", "1.50", '{"x":[1e5,"7"]}'), (1, 1, 2, *[None] * 5), (1, 1, 3, *[None] * 5),
+        (1, 1, 4, None, "true", None, None, None), (4, 4, 1, 'say "9", 10', None, None, None, None)]
