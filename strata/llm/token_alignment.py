@@ -36,10 +36,12 @@ from tokenizers import Tokenizer
 
 from strata.session import materialize
 
-#: A task forgets its aligned cuts when it knows more than this many.
-KNOWN_CUTS = 400_000
+#: A task remembers between half as many aligned cuts and this many, those it met last.
+KNOWN_CUTS = 800_000
 #: Characters of text that a task aligns at once.
 SLICE_CHARS = 1_000_000
+#: Counted pairs are sent to all tasks up to this many, some 20 MB, and joined by a shuffle beyond.
+SMALL_COUNTS = 500_000
 #: A pair of ids is one number: A's id times this, plus B's.
 PAIR_BASE = 1 << 15
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
@@ -88,7 +90,10 @@ class Aligner:
         self.b_is_byte = np.array([self.b.is_byte(i) for i in range(len(pieces))])
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if is_byte else piece.replace("▁", " ").encode()
                         for piece, is_byte in zip(pieces, self.b_is_byte, strict=True)]
+        #: Ids as text, by what follows them in a group.
+        self.id_before = {mark: [f"{i}{mark}" for i in range(max(len(self.a_bytes), len(pieces)))] for mark in ",|;"}
         self.known: dict[str, Aligned | None] = {}
+        self.known_before: dict[str, Aligned | None] = {}
 
     def _a_tokens(self, text: str) -> tuple[list[int], np.ndarray, bytes]:
         """A's ids for ``text``, the byte after each token, and the bytes they decode to."""
@@ -124,9 +129,11 @@ class Aligner:
         pairs = np.array(a)[np.searchsorted(a_ends, link_ends)] * PAIR_BASE + np.array(b)[np.searchsorted(b_ends, link_ends)]
         group_ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
         # The text of all groups, token by token: A's of a group come before B's.
-        marked = [f"{i}{'|' if last else ','}" for i, last in zip(a, np.isin(a_ends, group_ends).tolist(), strict=True)]
-        marked += [f"{i}{';' if last else ','}" for i, last in zip(b, np.isin(b_ends, group_ends).tolist(), strict=True)]
         group = np.searchsorted(group_ends, np.concatenate((a_ends, b_ends)))
+        last = (group_ends[group] == np.concatenate((a_ends, b_ends))).tolist()
+        comma, bar, semicolon = self.id_before.values()
+        marked = [bar[i] if end else comma[i] for i, end in zip(a, last, strict=False)]
+        marked += [semicolon[i] if end else comma[i] for i, end in zip(b, last[len(a):], strict=True)]
         marked = [marked[i] for i in np.argsort(group, kind="stable").tolist()]
         cut_ends = np.cumsum([len(cut.encode()) for cut in cuts])
         a_to, b_to, link_to, group_to = (np.searchsorted(ends, cut_ends, "right") for ends in (
@@ -141,11 +148,13 @@ class Aligner:
     def align(self, texts: list[str]) -> list[Aligned | None]:
         """Each text's tokens, None where it has none."""
         cuts = [_BETWEEN_WORDS.split(" " + text) if text else [] for text in texts]
-        if len(self.known) > KNOWN_CUTS:
-            self.known.clear()
+        if len(self.known) > KNOWN_CUTS // 2:
+            self.known, self.known_before = {}, self.known
         joined = []
         for cut in set().union(*cuts).difference(self.known):
-            if _JOINABLE.fullmatch(cut):
+            if cut in self.known_before:
+                self.known[cut] = self.known_before[cut]
+            elif _JOINABLE.fullmatch(cut):
                 joined.append(cut)
             else:
                 self._learn([cut])
@@ -229,13 +238,15 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 def weigh_links(aligned: DataFrame) -> DataFrame:
     """``aligned`` with ``n_links``, ``n_best`` and ``count_sum`` by the counts over all of its rows, in place of ``links``.
 
-    The counts are joined to each text's different pairs.  Spark sends them
-    to all tasks where they are small and shuffles both sides where they
-    aren't; a text's own sums are taken before anything of it is shuffled.
+    The counts are joined to each text's different pairs, and a text's sums
+    are taken before anything of it is shuffled.
     """
     aligned = materialize(aligned.withColumn("row", F.monotonically_increasing_id()))
     links = aligned.select("row", F.explode("links").alias("link")).select("row", "link.pair", "link.n")
-    sums = links.join(link_counts(aligned), "pair").groupBy("row").agg(
+    counts = materialize(link_counts(aligned))
+    if counts.count() <= SMALL_COUNTS:
+        counts = F.broadcast(counts)
+    sums = links.join(counts, "pair").groupBy("row").agg(
         F.sum("n").alias("n_links"), F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"),
         F.sum(F.col("n") * F.col("count")).alias("count_sum"))
     return aligned.drop("links").join(sums, "row", "left").drop("row").fillna(0, ["n_links", "n_best", "count_sum"])
