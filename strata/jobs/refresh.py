@@ -139,9 +139,11 @@ class Refresh:
             self._parsed = materialize(parse_yaml_files(self.inputs("order_yaml")))
         return self._parsed
 
+    def landed_orders(self) -> DataFrame:
+        return layers.bronze_orders_with_source(self.inputs("order_yaml"), self.run_ts, parsed=self.parsed_order_files())
+
     def landing_to_bronze(self) -> list[str]:
-        self.table("bronze_orders", lambda: layers.bronze_orders_with_source(
-            self.inputs("order_yaml"), self.run_ts, parsed=self.parsed_order_files()), PARTITION_COLUMNS)
+        self.table("bronze_orders", self.landed_orders, PARTITION_COLUMNS)
         self.table("bronze_customers",
                    lambda: layers.bronze_customers(self.inputs("customer_json"), self.run_ts, keep_source=True),
                    PARTITION_COLUMNS)

@@ -64,11 +64,17 @@ def coerce_numeric(items: DataFrame) -> DataFrame:
                         bad.cast("int").alias("bad_fields"))
 
 
+def without_letters(value: Column) -> tuple[Column, Column]:
+    """An id's text without any letter, and that text read as a number."""
+    stripped = F.regexp_replace(value, r"\p{L}", "")
+    return stripped, read_integral(stripped)
+
+
 def clean_identifier(items: DataFrame, column: str = "product_id") -> DataFrame:
     """Ids with every letter removed and read as a number; ``flagged`` when a letter was removed."""
-    stripped = F.regexp_replace(F.col(column), r"\p{L}", "")
+    stripped, cleaned = without_letters(F.col(column))
     rows = items.where(F.col(column).isNotNull())
-    return rows.select("code_order_id", "item_pos", column, read_integral(stripped).alias("cleaned_id"),
+    return rows.select("code_order_id", "item_pos", column, cleaned.alias("cleaned_id"),
                        (stripped != F.col(column)).alias("flagged"))
 
 
