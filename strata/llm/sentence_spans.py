@@ -1,7 +1,8 @@
 """Remove passages that repeat across a corpus, sentence by sentence.
 
 Every run of ``run`` consecutive sentences is hashed, and all runs of the
-corpus are joined on their hashes.  The first place of a run, by document
+corpus are joined on their hashes.  A first pass shuffles nothing but one hash
+of each run to find those that recur; only they are joined.  The first place of a run, by document
 id and position, stays; sentences covered by any later place are removed.
 Runs overlap, so a repeated passage of any length is removed whole, while a
 single short sentence that happens to recur stays.
@@ -30,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.recurring import RecurringHashes
 from strata.llm.shingles import word_hashes
 from strata.llm.text_columns import ASCII_SPACE, whole
 from strata.session import materialize
@@ -157,17 +159,26 @@ def drop_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                        whole(F.col(text)).cast("binary").alias("content"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in _slices(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(runs(cut(texts), run)[3])], ["h1"])
+
+    recurring = RecurringHashes(rows.select("content").mapInArrow(hashes, "h1 long"))
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for before, texts in _slices(batch.column(2)):
-                owner, at, upto, h1, h2 = runs(cut(texts), run)
+                found = runs(cut(texts), run)
+                held = recurring.may_recur(found[3])
+                owner, at, upto, h1, h2 = (column[held] for column in found)
                 owner = pa.array(owner + before)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(at.astype(np.int32)),
                      pa.array(upto.astype(np.int32)), pa.array(h1), pa.array(h2)],
                     ["doc_id", "text_hash", "at", "upto", "h1", "h2"])
 
-    found = rows.mapInArrow(find, f"doc_id {id_type}, text_hash long, at int, upto int, h1 long, h2 long")
+    found = materialize(rows.mapInArrow(find, f"doc_id {id_type}, text_hash long, at int, upto int, h1 long, h2 long"))
     place = F.struct("doc_id", "text_hash", "at")
     # Written out, so that a run of very many documents can be split over several tasks in the join.
     repeated = materialize(found.groupBy("h1", "h2").agg(
