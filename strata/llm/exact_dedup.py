@@ -127,9 +127,10 @@ def _regrouped(seen: DataFrame, other: DataFrame) -> DataFrame:
         F.coalesce("own_copies", F.col("copies") - F.coalesce("gone", F.lit(0))).alias("copies"))
 
 
-def without_copies(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` without the copies: one row of each group of equal texts."""
+def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` without the copies: one row of each group of equal texts.  Columns may have any names."""
     folder = _work_dir(docs.sparkSession, options.get("work_dir"))
-    rows = _located(docs, folder)
-    kept = exact_copies(rows.drop("locator"), **options).where("kept").select("locator")
-    return rows.join(kept, "locator", "left_semi").select(*docs.columns)
+    rows = _located(docs.select(F.struct("*").alias("row")), folder)
+    texts = rows.select(F.col("row")[doc_id].alias("doc_id"), F.col("row")[text].alias("text"))
+    kept = exact_copies(texts, **options).where("kept").select("locator")
+    return rows.join(kept, "locator", "left_semi").select("row.*")

@@ -214,10 +214,11 @@ def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                         percent: int = 75) -> DataFrame:
     """The rows of ``docs`` without near copies: of each component, the text with the smallest id.
 
-    Rows that are equal in id and text stay or go together.
+    Rows that are equal in id and text stay or go together.  Columns may have any names.
     """
     gone = _decided(docs, doc_id, text, words, percent).where("not stays").select(
         F.col("doc_id").alias("gone_id"), F.col("h1").alias("gone_1"), F.col("h2").alias("gone_2")).distinct()
-    first, second = hashed(whole(docs[text]))
-    return docs.join(materialize(gone), docs[doc_id].eqNullSafe(F.col("gone_id")) & (first == F.col("gone_1")) & (
-        second == F.col("gone_2")), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"))
+    first, second = hashed(whole(F.col("row")[text]))
+    return rows.join(materialize(gone), F.col("row")[doc_id].eqNullSafe(F.col("gone_id")) & (first == F.col("gone_1")) & (
+        second == F.col("gone_2")), "left_anti").select("row.*")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from strata.llm import exact_dedup, near_copies
 from tests.conftest import data_dir
 
 
@@ -26,7 +27,10 @@ def test_stages(spark, folder):
 
 def test_run(spark):
     found = corpus_pipeline.run(spark, data_dir("sf0.001"))
-    assert found.columns == ["doc_id", "lang", "source", "ids", "n_tokens"] and found.count() > 50
+    assert found.columns == ["doc_id", "lang", "source", "ids", "n_tokens", "decoded_sha256"] and found.count() > 50
+    texts = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").select(
+        "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("decoded_sha256"))
+    assert found.join(texts, ["doc_id", "decoded_sha256"], "left_anti").count() == 0
 
 
 def test_one_document_of_each_group_stays(spark):
@@ -35,3 +39,11 @@ def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
     assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [rows[1], *rows[2:6]]))
+
+
+def test_columns_may_have_any_names(spark):
+    words = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, words, "a", "b", "c"), (2, words, "d", "e", "f"), (3, words + " end", "g", "h", "i"), (4, "other", None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, locator string, gone_id string, row string")
+    assert sorted(map(tuple, exact_dedup.without_copies(docs).collect())) == [rows[0], rows[2], rows[3]]
+    assert sorted(map(tuple, near_copies.without_near_copies(docs).collect())) == [rows[0], rows[3]]
