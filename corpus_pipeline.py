@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.llm import byte_bpe, exact_dedup, near_copies, quality, source_mix
 from strata.session import checkpoint_dir
@@ -38,9 +39,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, as little-endian unsigned 32-bit integers."""
+    """The token ids of each document, as little-endian unsigned 32-bit integers, and a digest of what they decode to."""
     encoded = byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text")).drop("text")
-    return encoded.withColumn("n_tokens", byte_bpe.n_tokens())
+    decoded = byte_bpe.decode_texts(encoded)
+    return decoded.select(*encoded.columns, byte_bpe.n_tokens().alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
