@@ -15,6 +15,10 @@ longer than the shortest between the two in the former order.  This
 induction goes on to the left for as long as a match can still reach the
 wanted length.  Pieces whose anchor only one document has are not sorted.
 
+Pieces and texts are compressed before they are shuffled, with a dictionary
+trained on a few of the texts.  A shard's part of a task's pieces gets smaller
+as the corpus grows; with the dictionary it still compresses well.
+
 Edge cases: null counts as empty; texts shorter than ``length`` lose nothing;
 rows with equal ids are no earlier than each other; a row without an id
 loses nothing and is no reason for others to lose anything; an empty table
@@ -43,12 +47,32 @@ SLICE_BYTES = 2_000_000
 #: Bytes of text for each shard; its pieces are about three times as long together.
 SHARD_BYTES = 4_000_000
 
+#: Texts, characters of each, and bytes for the dictionary that helps compression; results don't depend on it.
+SAMPLE_TEXTS, SAMPLE_CHARS, DICTIONARY_BYTES = 2000, 4000, 112_640
+
 _MIX, _DEAL = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _PLACE = np.uint64((1 << 24) - 1)
 #: What a shard gets of each piece; ``docs`` are stored as steps from one to the next, which take less room.
 _FIELDS = {"docs": "i8", "texts": "u4", "starts": "u4", "lefts": "u1", "sizes": "u2", "content": "u1"}
 
 
+def _shared_dictionary(docs: DataFrame, text: str) -> bytes:
+    """What many texts have in common, for compression; empty where the texts are too few to tell."""
+    sample = docs.select(F.substring(text, 1, SAMPLE_CHARS)).limit(SAMPLE_TEXTS).collect()
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, [row[0].encode() for row in sample if row[0]], k=200, d=8).as_bytes()
+    except (zstandard.ZstdError, ValueError):
+        return b""
+
+
+def _packer(dictionary: bytes, level: int):
+    return zstandard.ZstdCompressor(level=level, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
+
+
+def _unpacker(dictionary: bytes):
+    return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).decompress
+
+
 def _eights(data: np.ndarray) -> np.ndarray:
     """The 8 bytes from each place on, as one number."""
     return np.lib.stride_tricks.sliding_window_view(data, ANCHOR).copy().view("<u8").ravel()
@@ -80,7 +104,7 @@ def _pieces(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     return place[first], place[np.concatenate((first[1:], [len(place)])) - 1], anchor[first]
 
 
-def _dealt(texts: list[tuple[int, int, int, bytes]], shards: int, length: int) -> pa.RecordBatch:
+def _dealt(texts: list[tuple[int, int, int, bytes]], shards: int, length: int, pack_content) -> pa.RecordBatch:
     """One row for each shard that gets pieces of ``texts`` (document, hash, place in it, bytes), compressed by field."""
     data = np.frombuffer(b"".join(t[3] for t in texts), np.uint8)
     lengths = np.array([len(t[3]) for t in texts])
@@ -104,7 +128,7 @@ def _dealt(texts: list[tuple[int, int, int, bytes]], shards: int, length: int) -
         parts = [values[name][a:b].astype(kind) for a, b in zip(at[:-1], at[1:], strict=True)]
         if name == "docs":
             parts = [np.diff(part, prepend=0) for part in parts]
-        packed.append(pa.array([pack(part.tobytes()) for part in parts], pa.binary()))
+        packed.append(pa.array([(pack_content if name == "content" else pack)(part.tobytes()) for part in parts], pa.binary()))
     return pa.RecordBatch.from_arrays([pa.array(shard[cuts[:-1]], pa.int64()), *packed], ["shard", *_FIELDS])
 
 
@@ -170,10 +194,12 @@ def repeated_starts(docs: np.ndarray, lefts: np.ndarray, sizes: np.ndarray, cont
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _spans(shard: pd.DataFrame, length: int) -> pd.DataFrame:
+def _spans(shard: pd.DataFrame, length: int, dictionary: bytes) -> pd.DataFrame:
     """``doc_id, text_hash, first, last``: the bytes that documents lose by the matches of one shard."""
     unpack = zstandard.ZstdDecompressor().decompress
-    steps, *fields, content = ([np.frombuffer(unpack(part), kind) for part in shard[name]] for name, kind in _FIELDS.items())
+    unpack_content = _unpacker(dictionary)
+    steps, *fields, content = ([np.frombuffer((unpack_content if name == "content" else unpack)(part), kind) for part in shard[name]]
+                               for name, kind in _FIELDS.items())
     docs = np.concatenate([np.cumsum(part) for part in steps])
     texts, starts, lefts, sizes = (np.concatenate(field).astype(np.int64) for field in fields)
     piece, place = repeated_starts(docs, lefts, sizes, np.concatenate(content), length)
@@ -199,9 +225,10 @@ def drop_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                        whole(F.col(text)).cast("binary").alias("content"))
     total = rows.agg(F.sum(F.octet_length("content"))).first()[0] or 0
     shards = max(1, math.ceil(total / SHARD_BYTES))
+    dictionary = _shared_dictionary(docs, text)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, pack = [], 0, _packer(dictionary, 6)
         for batch in batches:
             for doc, text_hash, content in zip(*(column for column in batch.columns), strict=True):
                 doc, text_hash, content = doc.as_py(), text_hash.as_py(), content.as_py()
@@ -210,24 +237,33 @@ def drop_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                     held.append((doc, text_hash, start, content[start:start + SLICE_BYTES + length - 1]))
                     size += len(held[-1][3])
                     if size >= SLICE_BYTES:
-                        yield _dealt(held, shards, length)
+                        yield _dealt(held, shards, length, pack)
                         held, size = [], 0
         if held:
-            yield _dealt(held, shards, length)
+            yield _dealt(held, shards, length, pack)
 
     fields = ", ".join(f"{name} binary" for name in _FIELDS)
     pieces = rows.where("doc_id is not null").mapInArrow(deal, f"shard long, {fields}")
     spans = pieces.groupBy("shard").applyInPandas(
-        lambda shard: _spans(shard, length), "doc_id long, text_hash long, first long, last long")
+        lambda shard: _spans(shard, length, dictionary), "doc_id long, text_hash long, first long, last long")
     lost = materialize(spans.groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")))
-    cut = rows.join(lost, ["doc_id", "text_hash"], "left").select("doc_id", "content", "spans")
+
+    def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = _packer(dictionary, 3)
+        for batch in batches:
+            packed = pa.array([pack(content.as_py()) for content in batch.column(2)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), packed], batch.schema.names)
+
+    packed = rows.mapInArrow(pack_texts, rows.schema)
+    cut = packed.join(lost, ["doc_id", "text_hash"], "left").select("doc_id", "content", "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = _unpacker(dictionary)
         for batch in batches:
             out = []
             for doc, content, spans in zip(*(column for column in batch.columns), strict=True):
-                content, kept, end, n_spans = content.as_py(), [], 0, 0
+                content, kept, end, n_spans = unpack(content.as_py()), [], 0, 0
                 for span in spans.as_py() or ():
                     if span["first"] > end or not n_spans:
                         kept.append(content[end:span["first"]])
