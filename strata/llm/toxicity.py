@@ -3,10 +3,12 @@
 Two zstandard dictionaries are trained, one on the words in which toxic
 texts differ from ordinary ones and one on ordinary words.  A text is cut
 into windows of one word with the spaces around it; longer windows drown
-the difference in chance matches.  A window that the toxic dictionary
-compresses to fewer bytes than the ordinary one points to toxicity.  How
-many windows gain how many bytes is turned into a probability by logistic
-regression on labelled texts that the dictionaries have not seen.
+the difference in chance matches.  A window is compressed after a phrase that
+both dictionaries hold, and only the bytes it adds count, so that what every
+compressed frame costs doesn't hide the gain of a short window.  A window to
+which the toxic dictionary adds fewer bytes than the ordinary one points to
+toxicity.  How many windows gain how many bytes is turned into a probability
+by logistic regression on labelled texts that the dictionaries have not seen.
 
 Only the fit works on a sample, bounded by ``SAMPLE_TOXIC``,
 ``SAMPLE_ORDINARY`` and ``SAMPLE_CHARS``; scoring reads every text whole.
@@ -36,12 +38,14 @@ SAMPLE_TOXIC, SAMPLE_ORDINARY, SAMPLE_CHARS = 3000, 6000, 20_000
 #: Bytes of a dictionary.
 DICTIONARY_BYTES = 2048
 #: Gains in bytes that count as evidence, each by itself.
-GAINS = (1, 2, 3, 4, 5)
+GAINS = (1, 2, 3, 4, 5, 6)
 #: A worker forgets the gains of words when it knows more than this many.
 KNOWN_WORDS = 1_000_000
 
+#: Precedes every window and is in both dictionaries.
+_PHRASE = b" what both dictionaries know well "
 _SETTINGS = zstandard.ZstdCompressionParameters(
-    window_log=16, hash_log=12, chain_log=12, search_log=4, min_match=4, strategy=zstandard.STRATEGY_GREEDY,
+    window_log=16, hash_log=12, chain_log=12, search_log=4, min_match=3, strategy=zstandard.STRATEGY_BTOPT,
     write_content_size=False, write_checksum=False, write_dict_id=False)
 
 
@@ -79,10 +83,13 @@ def _dictionary(samples: list[str]) -> bytes:
         return b"".join(content)[-DICTIONARY_BYTES:] or b" " * 8
 
 
-def _compressor(dictionary: bytes):
-    held = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+def _added_bytes(dictionary: bytes):
+    """A function from a window to the bytes by which it lengthens the compressed phrase."""
+    held = zstandard.ZstdCompressionDict(_PHRASE + dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     held.precompute_compress(compression_params=_SETTINGS)
-    return zstandard.ZstdCompressor(compression_params=_SETTINGS, dict_data=held).compress
+    compress = zstandard.ZstdCompressor(compression_params=_SETTINGS, dict_data=held).compress
+    alone = len(compress(_PHRASE))
+    return lambda window: len(compress(_PHRASE + window)) - alone
 
 
 @dataclass
@@ -95,7 +102,7 @@ class ToxicityModel:
 
     def scorer(self):
         """Functions from a text to its evidence and to its score; they remember the gains of the words they have seen."""
-        as_toxic, as_ordinary = _compressor(self.toxic), _compressor(self.ordinary)
+        as_toxic, as_ordinary = _added_bytes(self.toxic), _added_bytes(self.ordinary)
         known: dict[str, int] = {}
 
         def evidence(text: str | None) -> np.ndarray:
@@ -104,10 +111,10 @@ class ToxicityModel:
                 known.clear()
             for word in set(words).difference(known):
                 window = f" {word} ".encode()
-                known[word] = max(0, min(GAINS[-1], len(as_ordinary(window)) - len(as_toxic(window))))
+                known[word] = max(0, min(GAINS[-1], as_ordinary(window) - as_toxic(window)))
             counts = np.bincount(np.fromiter(map(known.__getitem__, words), np.int64, len(words)), minlength=GAINS[-1] + 1)
             at_least = counts[::-1].cumsum()[::-1][list(GAINS)]
-            return np.concatenate((4 * np.sqrt(at_least / max(1, len(words))), [math.log1p(len(words)) / 5, 1]))
+            return np.concatenate((np.log1p(at_least), [math.log1p(len(words)) / 5, 1]))
 
         return evidence, lambda text: float(1 / (1 + np.exp(-np.clip(evidence(text) @ self.weights, -30, 30))))
 

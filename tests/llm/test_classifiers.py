@@ -17,6 +17,15 @@ def test_toxicity_on_held_out_labels(spark):
     assert ((found["predicted"] == 1) == (found["toxic"] == 1)).mean() > 0.92
     assert found[found["toxic"] == 1]["score"].mean() > 4 * found[found["toxic"] == 0]["score"].mean()
     assert found["score"].between(0, 1).all()
+    assert (found[found["toxic"] == 1]["predicted"] == 1).mean() > 0.45
+    assert (found[found["toxic"] == 0]["predicted"] == 1).mean() < 0.03
+
+
+def test_short_windows_show_a_gain():
+    """A short word that only the toxic dictionary knows adds fewer bytes there, whatever a frame costs."""
+    known, unknown = (toxicity._added_bytes(text) for text in (b" grub grumb ", b" fine words "))
+    assert known(b" grub ") < unknown(b" grub ")
+    assert known(b" zqxv ") == unknown(b" zqxv ")
 
 
 def made_up_texts(n, marker, seed):
