@@ -30,9 +30,9 @@ def _store(spark: SparkSession, data_dir: str | None = None) -> TableStore:
 
 
 def _stored(spark: SparkSession, name: str, df: DataFrame, partition_by=(), run_ts=None,
-            data_dir: str | None = None) -> DataFrame:
+            data_dir: str | None = None, one_load: bool = False) -> DataFrame:
     store = _store(spark, data_dir)
-    version = store.write(name, df, partition_by=partition_by, run_key=run_key(run_ts) if run_ts else None)
+    version = store.write(name, df, partition_by=partition_by, run_key=run_key(run_ts) if run_ts else None, one_load=one_load)
     return store.read_version(version)
 
 
@@ -53,7 +53,8 @@ def _silver_products(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS)
 
 
 def silver_products_job(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    return _stored(spark, "silver_products", _silver_products(spark, data_dir, run_ts), PARTITION_COLUMNS, run_ts, data_dir=data_dir)
+    return _stored(spark, "silver_products", _silver_products(spark, data_dir, run_ts), PARTITION_COLUMNS, run_ts, data_dir=data_dir,
+                   one_load=True)
 
 
 def silver_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ def _bronze_with_rejects(spark, data_dir, name, bronze: DataFrame, rejects: Data
     store = _store(spark, data_dir)
     key = run_key(run_ts)
     store.write("quarantine_" + name.split("_", 1)[1], rejects, partition_by=(), run_key=key)
-    version = store.write(name, bronze, partition_by=PARTITION_COLUMNS, run_key=key)
+    version = store.write(name, bronze, partition_by=PARTITION_COLUMNS, run_key=key, one_load=True)
     return store.read_version(version)
 
 

@@ -112,7 +112,8 @@ class Refresh:
     def inputs(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
-    def table(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+    def table(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = (),
+              one_load: bool = False) -> DataFrame:
         """The run's version of ``name``: reused when already committed by this run, else built and stored."""
         if self.resume:
             done = self.committed(name)
@@ -121,7 +122,8 @@ class Refresh:
                 self.versions[name] = done
                 return self.store.read_version(done)
         hook = (lambda: self.before_commit(name)) if self.before_commit is not None else None
-        version = self.store.write(name, build(), partition_by=partition_by, run_key=self.key, before_commit=hook)
+        version = self.store.write(name, build(), partition_by=partition_by, run_key=self.key, before_commit=hook,
+                                   one_load=one_load)
         self.counts[name] = version.rows
         self.versions[name] = version
         if self.on_commit is not None:
@@ -143,12 +145,12 @@ class Refresh:
         return layers.bronze_orders_with_source(self.inputs("order_yaml"), self.run_ts, parsed=self.parsed_order_files())
 
     def landing_to_bronze(self) -> list[str]:
-        self.table("bronze_orders", self.landed_orders, PARTITION_COLUMNS)
+        self.table("bronze_orders", self.landed_orders, PARTITION_COLUMNS, one_load=True)
         self.table("bronze_customers",
                    lambda: layers.bronze_customers(self.inputs("customer_json"), self.run_ts, keep_source=True),
-                   PARTITION_COLUMNS)
+                   PARTITION_COLUMNS, one_load=True)
         self.table("bronze_products", lambda: layers.bronze_products(self.inputs("product_lines"), self.run_ts),
-                   PARTITION_COLUMNS)
+                   PARTITION_COLUMNS, one_load=True)
         self.table("quarantine", lambda: quarantine(self.inputs("order_yaml"), self.inputs("customer_json"),
                                                     self.inputs("product_lines"), self.parsed_order_files()))
         return ["bronze_orders", "bronze_customers", "bronze_products", "quarantine"]
@@ -178,7 +180,7 @@ class Refresh:
         self.table("silver_customers", lambda: layers.silver_customers(self.customer_history(with_landing)),
                    PARTITION_COLUMNS)
         self.table("silver_products", lambda: layers.silver_products(self.read("bronze_products")),
-                   PARTITION_COLUMNS)
+                   PARTITION_COLUMNS, one_load=True)
         return ["silver_orders", "silver_order_items", "silver_customers", "silver_products"]
 
     # ------------------------------------------------------------ stage 3

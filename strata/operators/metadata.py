@@ -40,15 +40,6 @@ def drop_ingest_metadata(df: DataFrame) -> DataFrame:
     return df.drop(*INGEST_COLUMNS)
 
 
-def prune_columns(df: DataFrame, *names: str) -> DataFrame:
-    return df.drop(*names)
-
-
-def read_descriptor(df: DataFrame) -> DataFrame:
-    """The descriptor fields, from any one row (an empty table gives no row)."""
-    return df.select("table_infos.*").limit(1)
-
-
 def land(df: DataFrame, spec: TableSpec, run_ts) -> DataFrame:
     """Stamp, describe and partition rows for a bronze table in one projection."""
     return (df.transform(stamp_ingest_time, run_ts)

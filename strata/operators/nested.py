@@ -40,12 +40,6 @@ def flatten_array(df: DataFrame, keys, column: str, fields=None, position: str |
     return exploded.select(*cols)
 
 
-def flatten_struct_array(df: DataFrame, keys, column: str, position: str | None = None, outer: bool = False
-                         ) -> DataFrame:
-    """One row per element of an array of structs, one column per struct field (``inline`` semantics)."""
-    return flatten_array(df, keys, column, position=position, outer=outer)
-
-
 def flatten_record(df: DataFrame, keys, column: str, fields=None) -> DataFrame:
     """One column per field of a struct (or listed map keys); row count unchanged."""
     keys = [keys] if isinstance(keys, str) else list(keys)

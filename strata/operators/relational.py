@@ -63,19 +63,6 @@ def number_rows_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, nam
     return out
 
 
-def join_child_rows(parent: DataFrame, child: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left one-to-many join; childless parents stay, the key appears once."""
-    return parent.join(child, list(keys), "left")
-
-
-def join_attributes(base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """A chain of left joins onto ``base``."""
-    out = base
-    for other in others:
-        out = out.join(other, list(keys), "left")
-    return out
-
-
 def product_key(c) -> Column:
     """The catalogue key a text product id names: trimmed decimal text with a zero fraction."""
     return read_integral(c)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.weight import clean_size, weight_in_grams
-from strata.operators.metadata import add_date_partitions, land
-from strata.operators.nested import attribute_value
+from strata.operators.metadata import add_date_partitions, drop_ingest_metadata, land
+from strata.operators.nested import attribute_value, flatten_array
 from strata.operators.relational import dedupe_latest, join_items_products, join_orders_customers
 from strata.schemas import (CUSTOMER_ATTRIBUTE_CODES, CUSTOMER_FIELDS, CUSTOMERS_SPEC, ITEM_FIELDS, ORDER_FIELDS,
                             ORDERS_SPEC, PARTITION_COLUMNS, PRODUCT_FIELDS, PRODUCTS_SPEC)
@@ -74,14 +74,12 @@ def latest_orders(order_history: DataFrame, items: bool = True) -> DataFrame:
 
 def silver_orders(order_history: DataFrame, items: bool = True) -> DataFrame:
     """One row per order: its newest version, partitioned by that version's load date."""
-    return latest_orders(order_history, items).transform(add_date_partitions, "datalog").drop("datalog")
+    return latest_orders(order_history, items).transform(add_date_partitions, "datalog").transform(drop_ingest_metadata)
 
 
 def silver_order_items(orders: DataFrame) -> DataFrame:
     """One row per order line, ``item_pos`` its 1-based place in the array."""
-    exploded = orders.select("code_order_id", F.posexplode("items").alias("_pos", "_item"))
-    return exploded.select("code_order_id", (F.col("_pos") + 1).cast("int").alias("item_pos"),
-                           *[F.col("_item")[f].alias(f) for f in ITEM_FIELDS])
+    return flatten_array(orders, "code_order_id", "items", ITEM_FIELDS, position="item_pos")
 
 
 def latest_customers(customer_history: DataFrame) -> DataFrame:

@@ -100,12 +100,13 @@ class TableStore:
 
     def write(self, table_name: str, df: DataFrame, partition_by: Sequence[str] | None = (),
               run_key: str | None = None, fmt: str = "parquet", note: str | None = None,
-              field_partition: str | None = None, before_commit=None) -> TableVersion:
+              field_partition: str | None = None, before_commit=None, one_load: bool = False) -> TableVersion:
         """Replace ``table_name`` whole with ``df``.
 
         ``partition_by`` names the partition columns directly; ``field_partition``
         is a descriptor's comma-separated list, resolved against the rows'
-        columns with the year/month/day fallback.
+        columns with the year/month/day fallback.  ``one_load`` says that all
+        rows share their partition values: they are written where they are.
         """
         if field_partition is not None or partition_by is None:
             parts = resolve_partitioning(df.columns, field_partition)
@@ -114,7 +115,7 @@ class TableStore:
         version = f"{(run_key or 'adhoc')}-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         version = version.replace(":", "").replace(" ", "T")
         path = f"{self.root}/{table_name}/{version}"
-        if parts:
+        if parts and not one_load:
             # Group rows by partition value before writing, so each partition folder gets a few large
             # files instead of one small file per task; adaptive execution splits a skewed partition.
             df = df.hint("rebalance", *parts)

@@ -1,6 +1,7 @@
 """Stored tables: text partitions survive, replacement is whole, stopped writes stay invisible, refresh resumes."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +81,15 @@ def test_stopped_refresh_ignores_tables_of_other_runs(spark, scratch):
     first.table("t", lambda: spark.range(1))
     other = Refresh(spark, "", store, run_ts="2025-01-01 08:00:00", resume=True, run_name="other")
     assert other.table("t", lambda: spark.range(2)).count() == 2
+
+
+def test_rows_of_one_load_are_written_where_they_are(spark, tmp_path):
+    """One file per task in the load's folder, and the rows read back whole; other writes are grouped first."""
+    rows = spark.range(0, 40, 1, 4).selectExpr("id", "'2025' AS year")
+    store = TableStore(spark, str(tmp_path))
+    files = {}
+    for one_load in (True, False):
+        version = store.write("loads", rows, ["year"], one_load=one_load)
+        assert sorted(r["id"] for r in store.read_version(version).collect()) == list(range(40))
+        files[one_load] = len(list(Path(version.path).glob("year=2025/*.parquet")))
+    assert files == {True: 4, False: 1}
