@@ -8,6 +8,7 @@ of them the fuller it is, but never holds a partner back.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,15 @@ from strata.session import materialize
 
 #: Log2 of the greatest number of bits: 64 MB.
 MOST_BITS = 29
+#: Words of 64 bits that are sent together.
+PAGE_WORDS = 1 << 16
+
+
+def packed(words: pa.Table) -> pa.Table:
+    """One row, ``page, bits``, for the rows ``word, bits`` of a page."""
+    at, page = words["word"].to_numpy(), np.zeros(PAGE_WORDS, np.int64)
+    page[at % PAGE_WORDS] = words["bits"].to_numpy()
+    return pa.table({"page": [int(at[0]) // PAGE_WORDS], "bits": pa.array([page.tobytes()], pa.binary())})
 
 
 class RecurringHashes:
@@ -28,10 +38,15 @@ class RecurringHashes:
         self.log2 = min(MOST_BITS, max(10, (16 * recurring.count()).bit_length()))
         word = F.shiftrightunsigned(name, 64 - self.log2 + 6)
         words = recurring.groupBy(word.alias("word")).agg(
-            F.bit_or(F.expr(f"shiftleft(1L, CAST({name} & 63 AS INT))")).alias("bits")).toPandas()
-        bits = np.zeros(1 << (self.log2 - 6), np.int64)
-        bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-        self.bits = hashes.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
+            F.bit_or(F.expr(f"shiftleft(1L, CAST({name} & 63 AS INT))")).alias("bits"))
+        bits = np.zeros(1 << (self.log2 - 6), np.uint64)
+        # Packed by the tasks and fetched part by part, so that the driver holds little more than the bits themselves.
+        pages = materialize(words.groupBy(F.expr(f"word div {PAGE_WORDS}").alias("page")).applyInArrow(
+            packed, "page long, bits binary"))
+        for page, found in pages.toLocalIterator():
+            own = bits[page * PAGE_WORDS:(page + 1) * PAGE_WORDS]
+            own[:] = np.frombuffer(found, np.uint64)[:len(own)]
+        self.bits = hashes.sparkSession.sparkContext.broadcast(bits)
 
     def may_recur(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each of the 64-bit ``hashes`` may be one that recurs."""
