@@ -36,6 +36,8 @@ from strata.session import materialize
 
 #: Vectors in a block at most; two blocks and their products must fit in a task.
 BLOCK_ROWS = 2048
+#: Bytes of vectors in a group of blocks that a task reads at once.
+GROUP_BYTES = 32_000_000
 #: Principal dimensions of the grid.
 GRID_DIMENSIONS = 6
 #: Children of an interval.
@@ -169,12 +171,19 @@ def _compared(a: dict, b: dict, same: bool, cosine: float) -> tuple[np.ndarray,
 
 def _links(blocks: DataFrame, pairs: DataFrame, cosine: float) -> DataFrame:
     """``(node, low, links)``: per vector and pair of blocks, how many vectors it links with and the smallest it reaches."""
-    # Turned so that each block is first in about half of its pairs.
+    # Turned so that each block is first in about half of its pairs; every block is paired with itself.
     turned = (F.col("a") + F.col("b")) % 2 == 1
-    pairs = pairs.select(F.when(turned, F.col("b")).otherwise(F.col("a")).alias("a"),
-                         F.when(turned, F.col("a")).otherwise(F.col("b")).alias("b"))
-    both = pairs.join(blocks.select(F.col("seq").alias("b"), F.col("content").alias("right")), "b").join(
-        blocks.select(F.col("seq").alias("a"), F.col("content").alias("left")), "a").select("a", "b", "left", "right")
+    partners = pairs.select(F.when(turned, F.col("b")).otherwise(F.col("a")).alias("seq"),
+                            F.when(turned, F.col("a")).otherwise(F.col("b")).alias("b")).groupBy("seq").agg(
+        F.collect_list("b").alias("partners"))
+    count, largest = blocks.agg(F.count(F.lit(1)), F.max(F.length("content.units"))).first()
+    spread = math.ceil(math.sqrt(2 * blocks.sparkSession.sparkContext.defaultParallelism))
+    groups = max(math.ceil(count * largest / GROUP_BYTES), min(count, spread))
+    held = materialize(blocks.join(partners, "seq").select("seq", "partners", "content").repartition(groups))
+    # Every group of blocks meets every other one where it is read, so no block is written once for each of its pairs.
+    left = held.select(F.col("seq").alias("a"), "partners", F.col("content").alias("left"))
+    right = held.select(F.col("seq").alias("b"), F.col("content").alias("right"))
+    both = left.join(right.hint("shuffle_replicate_nl"), F.expr("array_contains(partners, b)")).select("a", "b", "left", "right")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -53,3 +53,16 @@ def test_clusters_far_apart_are_not_compared(spark, monkeypatch):
     assert similar_vectors._near_blocks(blocks, math.sqrt(0.2)).count() < n * (n + 1) / 4
     found = similar_vectors.similar_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(tuple(r) for r in found) == brute(rows)
+
+
+def test_blocks_are_not_shuffled_once_for_each_pair(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(similar_vectors, "GROUP_BYTES", 1000)
+    rows = [(i, v) for i, v in enumerate(np.random.default_rng(6).normal(0, 1, (90, 4)).tolist())]
+    blocks = similar_vectors._blocks(similar_vectors.distinct_vectors(
+        spark.createDataFrame(rows, "vec_id long, vector array<double>")), math.sqrt(0.2))
+    links = similar_vectors._links(blocks, similar_vectors._near_blocks(blocks, math.sqrt(0.2)), 0.9)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+    found = similar_vectors.similar_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(tuple(r) for r in found) == brute(rows)
