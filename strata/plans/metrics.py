@@ -8,6 +8,8 @@ own columns, and matched to the catalogue there, so order-level attributes
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -265,23 +267,21 @@ def price_history(lines: DataFrame) -> DataFrame:
     """``lines`` are order lines (matched or not) carrying ``date_create``.
 
     The last price is the one on the line whose order was created last, ties by
-    the greater order key, then the greater line position.  It is found in two
-    hash aggregations: the latest creation time per group, then, among the lines
-    at that time, the greatest (order key, position) packed into one decimal.
+    the greater order key, then the greater line position.  A group's lines all
+    lie in one month, so the rest of their time, order key and position fit one
+    decimal, and a single hash aggregation finds the last price with the others.
     """
+    # Day, hour, minute and second of a valid time as one number, which sorts like the time.
+    time = F.regexp_replace(F.substring("date_create", 9, 11), r"\D", "").try_cast("decimal(8,0)")
     priced = lines.select(read_integer("product_id").alias("product_id"), _qty("base_price").alias("price"),
-                          F.unix_micros(valid_timestamp("date_create")).alias("_t"), "code_order_id", "item_pos",
-                          valid_month("date_create").alias("month"))
-    priced = priced.where(F.col("product_id").isNotNull() & F.col("price").isNotNull() & F.col("_t").isNotNull())
-    keys = ["product_id", "month"]
-    stats = priced.groupBy(*keys).agg(
+                          valid_month("date_create").alias("month"), time.alias("_time"), "code_order_id", "item_pos")
+    priced = priced.where(F.col("product_id").isNotNull() & F.col("price").isNotNull() & F.col("month").isNotNull())
+    # Order keys are 64-bit and positions 32-bit integers.
+    by_order = F.col("_time") * F.lit(Decimal(1 << 64)) + F.col("code_order_id").cast("decimal(20,0)")
+    packed = by_order * F.lit(1 << 31).cast("decimal(10,0)") + F.col("item_pos")
+    return priced.groupBy("product_id", "month").agg(
         F.count(F.lit(1)).alias("lines"), F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-        F.max("_t").alias("_t_last"))
-    # Positions are ints, so the packed key orders by order key first, then position.
-    packed = F.col("code_order_id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("item_pos")
-    last = priced.join(stats.select(*keys, "_t_last"), keys).where(F.col("_t") == F.col("_t_last")).groupBy(
-        *keys).agg(F.max_by("price", packed).alias("last_price"))
-    return stats.join(last, keys).select(*keys, "lines", "min_price", "max_price", "last_price")
+        F.max_by("price", packed).alias("last_price"))
 
 
 def basket_pairs(lines: DataFrame, min_orders: int = 5) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from strata.jobs import layer_jobs, report_jobs
-from strata.plans import layers
+from strata.plans import layers, metrics
 from tests.conftest import data_dir
 
 SF = data_dir("sf0.001")
@@ -37,3 +37,15 @@ def test_scan_reads_only_needed_columns(spark):
 def test_silver_orders_limits_groups_before_the_shuffle(spark):
     plan = _plan(layers.silver_orders(spark.read.parquet(f"{SF}/order_feed.parquet")))
     assert "WindowGroupLimit" in plan
+
+
+def test_price_history_reads_each_line_once(spark):
+    lines = spark.createDataFrame([
+        ("7", "1,5", "2024-01-31 23:59:59", 1, 1), ("7", "9", "2024-01-02 00:00:00", 99, 9), ("7", "2.5", "2024-01-31 23:59:59", 2 ** 62, 1),
+        ("7", "4", "2024-01-31 23:59:59", 2 ** 62, 2), ("7", "3", "2024-02-01 00:00:00", 5, 1), ("7", "8", "2024-02-31 00:00:00", 6, 1),
+        ("7z", "8", "2024-01-31 23:59:59", 6, 1), ("7", None, "2024-01-31 23:59:59", 2 ** 62, 3),
+    ], "product_id string, base_price string, date_create string, code_order_id long, item_pos int")
+    found = metrics.price_history(lines)
+    assert sorted(map(tuple, found.collect())) == [(7, "2024-01", 4, 1.5, 9.0, 4.0), (7, "2024-02", 1, 3.0, 3.0, 3.0)]
+    plan = _plan(found)
+    assert "Join" not in plan and "SortAggregate" not in plan
