@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import layer_jobs, maintenance_jobs, repaired_refresh
-from strata.jobs.daily_gold import LINES, ORDERS, DailyGold
+from strata.jobs.daily_gold import LINES, ORDERS, DailyGold, landed_keys, split_rows
 from strata.jobs.refresh import DEFAULT_RUN_TS, dataset_store
 from strata.sinks.tables import TableStore
 from tests.conftest import data_dir
@@ -55,3 +55,17 @@ def test_repairs_reach_the_tables(spark):
     store = dataset_store(spark, folder)
     orders = store.read("bronze_orders").select(F.explode("items").alias("i")).where(F.col("i.product_id").rlike(r"^\d+\p{L}$"))
     assert orders.count() == 0
+
+
+def test_stored_rows_stay_where_they_are_for_a_small_landing(spark):
+    rows = spark.createDataFrame([(1, 7), (2, 8), (3, None), (4, 9)], "code_order_id long, code_customer_id long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the landed keys' size were unknown
+    try:
+        orders, customers = rows.where("code_order_id = 1").select("code_order_id"), rows.where("code_customer_id = 8").select("code_customer_id")
+        kept, gone = split_rows(rows, [landed_keys(orders), landed_keys(customers)])
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["code_order_id"] for r in kept.collect()) == [3, 4]
+        assert sorted(r["code_order_id"] for r in gone.collect()) == [1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
