@@ -4,6 +4,7 @@ Two records match if they share an e-mail, a tax id or a birth date and both
 of their names differ by one slip at most.  To compare few records, each is
 filed under its shared values together with every form of its last name that
 lacks at most one character: names one slip apart have such a form in common.
+Values that come with one name only are not filed.
 Records with the same names and value are compared once, not each with each.
 """
 
@@ -46,6 +47,12 @@ def _shortened(name: Column) -> Column:
     return F.array_distinct(F.concat(F.array(name), forms))
 
 
+def comparable(groups: DataFrame) -> DataFrame:
+    """The rows of ``groups`` (different names for each value) whose value has other names too."""
+    shared = groups.groupBy("value").agg(F.count(F.lit(1)).alias("names")).where("names > 1")
+    return groups.join(shared.select("value"), "value", "left_semi")
+
+
 def same_person_links(records: DataFrame) -> DataFrame:
     """``(a, b)`` pairs of ids that connect all matching records; ``records`` have names, e-mail, tax id and birth date."""
     shared = F.array(
@@ -58,7 +65,7 @@ def same_person_links(records: DataFrame) -> DataFrame:
     # One record stands for all with the same names and value.
     groups = materialize(named.groupBy("value", "first", "last").agg(F.min("id").alias("a")))
     equal = named.join(groups, ["value", "first", "last"]).select("a", F.col("id").alias("b"))
-    filed = groups.select("*", F.explode(_shortened(F.col("last"))).alias("form"))
+    filed = comparable(groups).select("*", F.explode(_shortened(F.col("last"))).alias("form"))
     other = filed.select("value", "form", F.col("a").alias("b"), F.col("first").alias("first_b"), F.col("last").alias("last_b"))
     near = filed.join(other, ["value", "form"]).where(
         (F.col("a") < F.col("b")) & near_names(F.col("first"), F.col("first_b")) & near_names(F.col("last"), F.col("last_b")))

@@ -70,3 +70,10 @@ def test_slips(spark):
     rows = spark.createDataFrame(pairs, "a string, b string")
     found = rows.select("a", "b", people.near_names(rows["a"], rows["b"]).alias("near")).where("b <> ''").collect()
     assert [(r["a"], r["b"]) for r in found if r["near"] != _near(r["a"], r["b"])] == []
+
+
+def test_values_with_one_name_are_not_filed(spark):
+    groups = spark.createDataFrame([("e:a", "ana", "lima", 1), ("d:b", "ana", "lima", 1), ("d:b", "anna", "lima", 2)],
+                                   "value string, first string, last string, a long")
+    assert sorted(r["a"] for r in people.comparable(groups).where("value = 'd:b'").collect()) == [1, 2]
+    assert people.comparable(groups).where("value = 'e:a'").isEmpty()
