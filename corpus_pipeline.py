@@ -40,9 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, as little-endian unsigned 32-bit integers, and a digest of what they decode to."""
-    encoded = byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text")).drop("text")
-    decoded = byte_bpe.decode_texts(encoded)
-    return decoded.select(*encoded.columns, byte_bpe.n_tokens().alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), decoded="decoded")
+    return encoded.select("doc_id", "lang", "source", "ids", byte_bpe.n_tokens().alias("n_tokens"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -23,7 +23,7 @@ import base64
 import heapq
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -190,35 +190,53 @@ def _slices(texts: Iterable) -> Iterator[list[str]]:
         yield held
 
 
-def _mapped(rows: DataFrame, vocabulary_file: str, source: str, target: str, convert) -> DataFrame:
-    """``rows`` with the binary column ``target`` that ``convert(encoder, column)`` makes of ``source``."""
+def _encoded(encoder: PieceEncoder, texts: pa.Array) -> list[bytes]:
+    return [encoded for part in _slices(texts) for encoded in encoder.encode(part)]
+
+
+def _decoded(encoder: PieceEncoder, ids: pa.Array) -> list[bytes]:
+    return [decode_ids(encoder.ranks, row.as_py() or b"") for row in ids]
+
+
+def _mapped(rows: DataFrame, vocabulary_file: str, source: str, targets: dict[str, Callable]) -> DataFrame:
+    """``rows`` with binary columns named as in ``targets``: the first is made of ``source``, each other of the one before.
+
+    All are made in one pass, as every further one would need Python workers
+    of its own, each with the vocabulary in memory.
+    """
     with open(vocabulary_file, "rb") as file:  # one vocabulary, some hundred kilobytes
         vocabulary = rows.sparkSession.sparkContext.broadcast(file.read())
     # Columns go by position, so that names may clash.
     plain = rows.toDF(*[f"c{i}" for i in range(len(rows.columns))])
-    at = rows.columns.index(source)
+    at, converts = rows.columns.index(source), list(targets.values())
+    names = [f"made{i}" for i in range(len(converts))]
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary)
         for batch in batches:
-            made = pa.array(convert(encoder, batch.column(at)), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, "made"])
+            made = [batch.column(at)]
+            for convert in converts:
+                made.append(pa.array(convert(encoder, made[-1]), pa.binary()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *made[1:]], [*batch.schema.names, *names])
+
+    types = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in plain.schema), *(f"{n} binary" for n in names)])
+    return plain.mapInArrow(convert_batches, types).toDF(*rows.columns, *targets)
 
-    types = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in plain.schema), "made binary"])
-    return plain.mapInArrow(convert_batches, types).toDF(*rows.columns, target)
 
+def encode_texts(docs: DataFrame, vocabulary_file: str | None = None, text: str = "text", ids: str = "ids",
+                 decoded: str | None = None) -> DataFrame:
+    """``docs`` with a column of each text's ids, stored as little-endian unsigned 32-bit integers.
 
-def encode_texts(docs: DataFrame, vocabulary_file: str | None = None, text: str = "text", ids: str = "ids") -> DataFrame:
-    """``docs`` with a column of each text's ids, stored as little-endian unsigned 32-bit integers."""
-    return _mapped(docs, vocabulary_file or ranks_path(), text, ids, lambda encoder, column: [
-        encoded for part in _slices(column) for encoded in encoder.encode(part)])
+    ``decoded`` names a further column for the bytes that these ids stand for.
+    """
+    targets = {ids: _encoded} | ({decoded: _decoded} if decoded else {})
+    return _mapped(docs, vocabulary_file or ranks_path(), text, targets)
 
 
 def decode_texts(encoded: DataFrame, vocabulary_file: str | None = None, ids: str = "ids",
                  decoded: str = "decoded") -> DataFrame:
     """``encoded`` with a binary column of the bytes that each row's ids stand for; null gives no bytes."""
-    return _mapped(encoded, vocabulary_file or ranks_path(), ids, decoded, lambda encoder, column: [
-        decode_ids(encoder.ranks, row.as_py() or b"") for row in column])
+    return _mapped(encoded, vocabulary_file or ranks_path(), ids, {decoded: _decoded})
 
 
 def n_tokens(ids: str = "ids"):

@@ -37,8 +37,8 @@ def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ids each text encodes to, with digests of the ids and of the bytes they decode to."""
     docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = byte_bpe.decode_texts(byte_bpe.encode_texts(docs).drop("text"))
-    return decoded.select("doc_id", byte_bpe.n_tokens().alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+    encoded = byte_bpe.encode_texts(docs, decoded="decoded")
+    return encoded.select("doc_id", byte_bpe.n_tokens().alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -9,6 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from strata.llm import byte_bpe
 
 
@@ -56,3 +57,13 @@ def test_odd_rows_and_clashing_columns(spark, library):
     assert [(r[0], ids_of(r[1]), bytes(r[2]), r[3]) for r in found] == [
         (i, library.encode_ordinary(t or ""), (t or "").encode(), m) for i, t, m in rows]
     assert byte_bpe.encode_texts(docs.limit(0)).collect() == []
+
+
+def test_ids_and_bytes_in_one_pass(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None), (3, "日本 'll")], "doc_id long, text string")
+    both = byte_bpe.encode_texts(docs, decoded="bytes")
+    assert both.columns == ["doc_id", "text", "ids", "bytes"]
+    assert both.collect() == byte_bpe.decode_texts(byte_bpe.encode_texts(docs), decoded="bytes").collect()
+    # A second pass would keep another set of Python workers with the vocabulary.
+    encoded = corpus_pipeline.encode(spark, docs.selectExpr("*", "'en' AS lang", "'web' AS source"), "")
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
