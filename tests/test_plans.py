@@ -1,5 +1,7 @@
 """Physical plans: Python only where YAML is parsed, no cartesian products, pruned scans."""
 
+import re
+
 import pytest
 
 from strata.jobs import layer_jobs, report_jobs
@@ -49,3 +51,11 @@ def test_price_history_reads_each_line_once(spark):
     assert sorted(map(tuple, found.collect())) == [(7, "2024-01", 4, 1.5, 9.0, 4.0), (7, "2024-02", 1, 3.0, 3.0, 3.0)]
     plan = _plan(found)
     assert "Join" not in plan and "SortAggregate" not in plan
+
+
+def test_tasks_that_form_pairs_follow_the_baskets(spark, monkeypatch):
+    monkeypatch.setattr(metrics, "BASKET_ROWS", 1)
+    rows = [(order, product) for order in range(5) for product in (1, 2, 1)] + [(9, 1), (9, 3)]
+    found = metrics.basket_pairs(spark.createDataFrame(rows, "code_order_id long, code_product_id long"))
+    assert [tuple(r)[:5] for r in found.collect()] == [(1, 2, 5, 6, 5)]
+    assert re.search(r"hashpartitioning\(code_order_id#\d+L, 13\), REPARTITION_BY_NUM", _plan(found))
